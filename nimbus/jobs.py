@@ -10,7 +10,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nimbus.operators import dimensions, facts, forecast as fc, keys, observations, responses
+from nimbus.operators import (
+    climate,
+    dimensions,
+    facts,
+    forecast as fc,
+    keys,
+    models,
+    observations,
+    quality,
+    responses,
+    runlog,
+    series,
+    sketches,
+)
 from nimbus.session import prepare
 from nimbus.sources.tables import read_cities, read_responses, read_run_log
 
@@ -115,3 +128,359 @@ def forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def forecast_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fc.forecast_as_written(fact_hourly_as_written(spark, tables_dir))
+
+
+def forecast_backtest(spark: SparkSession, tables_dir: str, cutoff=None) -> DataFrame:
+    """Forecast from the rows loaded up to `cutoff` (default: the median load time) and
+    compare with the hourly fact of everything loaded."""
+    from pyspark.sql import functions as F
+
+    rows = silver(spark, tables_dir)
+    if cutoff is None:
+        loads = _responses(spark, tables_dir).select("created_on").distinct()
+        cutoff = loads.agg(F.percentile_approx("created_on", 0.5)).first()[0]
+    stamp = job_stamp()
+    earlier = facts.fact_hourly(rows.where(F.col("created_on") <= F.lit(cutoff)), stamp)
+    return fc.forecast_backtest(fc.forecast(earlier), facts.fact_hourly(rows, stamp))
+
+
+def learned_temperature_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.learned_temperature_forecast(fact_hourly(spark, tables_dir))
+
+
+# Observation reports ----------------------------------------------------------------
+
+_EXTRAS = {
+    "condition_main": responses.document_field("weather")[0]["main"],
+    "condition_description": responses.document_field("weather")[0]["description"],
+    "condition_mains": responses.document_field("weather.main"),
+    "sunrise": responses.document_field("sys.sunrise"),
+    "sunset": responses.document_field("sys.sunset"),
+}
+
+
+def _observations(spark: SparkSession, tables_dir: str, *extras: str) -> DataFrame:
+    wanted = {k: _EXTRAS[k] for k in extras}
+    rows = responses.silver_rows(_responses(spark, tables_dir), wanted)
+    return observations.observations(rows, DEFAULT_CALENDAR)
+
+
+def hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return climate.hourly_profile(_observations(spark, tables_dir))
+
+
+def daily_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return climate.daily_extremes(_observations(spark, tables_dir))
+
+
+def monthly_city_climate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return climate.monthly_city_climate(_observations(spark, tables_dir))
+
+
+def country_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return climate.country_daily_summary(_observations(spark, tables_dir), dim_city(spark, tables_dir))
+
+
+def weekend_weekday_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return climate.weekend_weekday_means(_observations(spark, tables_dir))
+
+
+def local_day_daily_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return climate.local_day_daily_fact(silver(spark, tables_dir), DEFAULT_CALENDAR)
+
+
+def daily_wind_vector_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return climate.daily_wind_vector_mean(_observations(spark, tables_dir))
+
+
+def observation_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return climate.observation_coverage(_observations(spark, tables_dir))
+
+
+def top_hottest_city_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return climate.top_hottest_city_days(fact_daily(spark, tables_dir), dim_city(spark, tables_dir))
+
+
+def latest_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    obs = _observations(spark, tables_dir, "condition_main", "condition_description")
+    return climate.latest_conditions(obs)
+
+
+def condition_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return climate.condition_daily_counts(_observations(spark, tables_dir, "condition_mains"))
+
+
+def daylight_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return climate.daylight_hours(_observations(spark, tables_dir, "sunrise", "sunset"))
+
+
+def temperature_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return climate.temperature_anomalies(_observations(spark, tables_dir))
+
+
+def observation_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return series.observation_gaps(_observations(spark, tables_dir))
+
+
+def rolling_24h_mean_temp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return series.rolling_24h_mean_temp(_observations(spark, tables_dir))
+
+
+def hour_over_hour_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return series.hour_over_hour_change(_observations(spark, tables_dir))
+
+
+def exp_smoothed_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return series.exp_smoothed_temperature(_observations(spark, tables_dir))
+
+
+def city_attribute_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return series.city_attribute_history(silver(spark, tables_dir))
+
+
+def climate_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.climate_clusters(_observations(spark, tables_dir))
+
+
+# Sketches ---------------------------------------------------------------------------
+
+
+def approx_distinct_cities_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_distinct_cities_daily(_observations(spark, tables_dir))
+
+
+def approx_temperature_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_temperature_quantiles(
+        _observations(spark, tables_dir), dim_city(spark, tables_dir)
+    )
+
+
+def approx_top_requested_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.top_requested_keys(_responses(spark, tables_dir))
+
+
+def approx_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_lag_quantiles(quality._lags(_responses(spark, tables_dir)))
+
+
+# Data quality -----------------------------------------------------------------------
+
+
+def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_deliveries(_responses(spark, tables_dir))
+
+
+def response_status_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.response_status_daily(_responses(spark, tables_dir))
+
+
+def stale_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.stale_observations(_responses(spark, tables_dir))
+
+
+def lateness_by_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.lateness_by_load(_responses(spark, tables_dir))
+
+
+def city_id_redirects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.city_id_redirects(_responses(spark, tables_dir))
+
+
+def canonical_city_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.canonical_city_ids(spark, city_id_redirects(spark, tables_dir))
+
+
+# Run log ----------------------------------------------------------------------------
+
+
+def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return read_run_log(spark, tables_dir)
+
+
+def run_log_fold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return runlog.run_log_fold(_log(spark, tables_dir))
+
+
+def stuck_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return runlog.stuck_loads(run_log_fold(spark, tables_dir))
+
+
+def load_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return runlog.load_durations(run_log_fold(spark, tables_dir))
+
+
+def load_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return runlog.load_range(_responses(spark, tables_dir))
+
+
+def lineage_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return runlog.lineage_orphans(_responses(spark, tables_dir), _log(spark, tables_dir))
+
+
+def load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return runlog.load_reconciliation(_responses(spark, tables_dir), _log(spark, tables_dir))
+
+
+# Jobs that write tables -------------------------------------------------------------
+
+
+def _warehouse(spark: SparkSession):
+    """A fresh warehouse under the shared checkpoint folder, with its own namespaces."""
+    import uuid
+
+    from nimbus.plans.warehouse import Warehouse
+    from nimbus.session import work_dir
+
+    prepare(spark)
+    return Warehouse(spark, work_dir(spark, "warehouse"), prefix=f"nb{uuid.uuid4().hex[:10]}_")
+
+
+def ingest_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the captured responses as an audited RAW load and return the stored bronze rows."""
+    from nimbus.plans import loads
+
+    wh = _warehouse(spark)
+    stored = loads.land_bronze(wh, _responses(spark, tables_dir), job_stamp())
+    return stored.select(*responses.BRONZE_COLUMNS)
+
+
+def flatten_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flatten usable responses into silver as an audited PROCESSED load; stored rows."""
+    from nimbus.plans import loads
+
+    from nimbus.functions.schemas import SILVER_COLUMNS
+
+    wh = _warehouse(spark)
+    landed = _responses(spark, tables_dir)
+    loads.land_quarantine(wh, landed)
+    return loads.load_silver(wh, responses.silver_rows(landed), job_stamp()).select(*SILVER_COLUMNS)
+
+
+def quarantine_responses_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the quarantined responses to their own table and return the stored rows."""
+    from nimbus.plans import loads
+
+    return loads.land_quarantine(_warehouse(spark), _responses(spark, tables_dir))
+
+
+def audited_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flatten silver as an audited load stamped with the run's id, start time and author."""
+    from nimbus.functions.schemas import SILVER_COLUMNS
+    from nimbus.plans.audit import audited_load
+    from nimbus.plans.warehouse import SILVER_TABLE
+
+    from nimbus.functions.columns import epoch_ts
+    from pyspark.sql import functions as F
+
+    wh = _warehouse(spark)
+    landed = _responses(spark, tables_dir)
+    stored = audited_load(
+        wh,
+        "PROCESSED",
+        SILVER_TABLE,
+        lambda watch: responses.silver_rows(landed),
+        job_stamp(),
+        range_expr=epoch_ts(F.col("dt")),
+    )
+    return stored.select(*SILVER_COLUMNS)
+
+
+def rebuild_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from nimbus.plans import loads
+
+    wh = _warehouse(spark)
+    rows = silver(spark, tables_dir)
+    return loads.rebuild_star_schema(wh, rows, job_stamp(), job_stamp())
+
+
+def end_to_end_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from nimbus.plans import loads
+
+    wh = _warehouse(spark)
+    return loads.end_to_end_load(wh, read_cities(spark, tables_dir), _responses(spark, tables_dir))
+
+
+def evolve_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill the hourly fact, then write the forecast back into it twice (same result)."""
+    from nimbus.plans import loads
+    from nimbus.operators.forecast import FORECAST_COLUMNS
+
+    wh = _warehouse(spark)
+    loads.load_hourly_fact(wh, silver(spark, tables_dir), job_stamp())
+    loads.evolve_overwrite(wh)
+    return loads.evolve_overwrite(wh).select(*FORECAST_COLUMNS)
+
+
+def _median_load_time(spark: SparkSession, tables_dir: str):
+    from pyspark.sql import functions as F
+
+    loads_ = _responses(spark, tables_dir).select("created_on").distinct()
+    return loads_.agg(F.percentile_approx("created_on", 0.5)).first()[0]
+
+
+def merge_hourly_fact(spark: SparkSession, tables_dir: str, cutoff=None) -> DataFrame:
+    """Build the hourly fact from loads up to `cutoff` (default: the median load time),
+    then upsert the later loads into it."""
+    from pyspark.sql import functions as F
+
+    from nimbus.functions.schemas import HOURLY_FACT_COLUMNS
+    from nimbus.plans import loads
+
+    cutoff = cutoff or _median_load_time(spark, tables_dir)
+    wh = _warehouse(spark)
+    rows = silver(spark, tables_dir)
+    loads.load_hourly_fact(wh, rows.where(F.col("created_on") <= F.lit(cutoff)), job_stamp())
+    merged = loads.merge_hourly_fact(wh, rows.where(F.col("created_on") > F.lit(cutoff)), job_stamp())
+    return merged.select(*HOURLY_FACT_COLUMNS)
+
+
+def merge_city_dimension(spark: SparkSession, tables_dir: str, cutoff=None) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    from nimbus.operators.dimensions import DIM_CITY_COLUMNS
+    from nimbus.plans import loads
+    from nimbus.plans.warehouse import DIM_CITY_TABLE
+
+    cutoff = cutoff or _median_load_time(spark, tables_dir)
+    wh = _warehouse(spark)
+    rows = silver(spark, tables_dir)
+    wh.create_from_ddl(DIM_CITY_TABLE)
+    early = dimensions.city_dimension(rows.where(F.col("created_on") <= F.lit(cutoff)))
+    wh.insert_by_position(DIM_CITY_TABLE, early.select(*DIM_CITY_COLUMNS))
+    later = rows.where(F.col("created_on") > F.lit(cutoff))
+    return loads.merge_city_dimension(wh, later).select(*DIM_CITY_COLUMNS)
+
+
+def backfill_daily_dates(
+    spark: SparkSession, tables_dir: str, first_key: str = "20240201", last_key: str = "20240229"
+) -> DataFrame:
+    """Fill the daily fact, then recompute and replace the dates first_key..last_key."""
+    from nimbus.functions.schemas import DAILY_FACT_COLUMNS
+    from nimbus.plans import loads
+
+    wh = _warehouse(spark)
+    rows = silver(spark, tables_dir)
+    loads.load_daily_fact(wh, rows, job_stamp())
+    out = loads.backfill_daily_dates(wh, rows, first_key, last_key, job_stamp())
+    return out.select(*DAILY_FACT_COLUMNS)
+
+
+def export_daily_fact_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from nimbus.plans import loads
+    from nimbus.session import work_dir
+
+    folder = work_dir(spark, "daily-export")
+    return loads.export_daily_fact_files(spark, fact_daily(spark, tables_dir), folder)
+
+
+def resume_silver_load(spark: SparkSession, tables_dir: str, after=None, loads_per_run: int = 25) -> DataFrame:
+    """Run the resumable silver load until no load is pending, `loads_per_run` loads per
+    commit, and return the silver rows loaded after `after`."""
+    from nimbus.plans import loads
+
+    wh = _warehouse(spark)
+    landed = _responses(spark, tables_dir)
+    while loads.resume_silver_load(wh, landed, after, loads_per_run):
+        pass
+    return loads.incremental_silver(wh, after)

@@ -79,11 +79,21 @@ _HOURLY_ORDER = ["created_on", "dt", "request_id"]
 
 
 def fact_hourly(
-    silver: DataFrame, stamp: Stamp, calendar: tuple[str, str] = DEFAULT_CALENDAR
+    silver: DataFrame,
+    stamp: Stamp,
+    calendar: tuple[str, str] = DEFAULT_CALENDAR,
+    watch=None,
 ) -> DataFrame:
-    """Latest loaded observation per (city_id, date_key_id, time_id), stamped by the load."""
+    """Latest loaded observation per (city_id, date_key_id, time_id), stamped by the load.
+
+    `watch(df, expr)`, when given, is applied to the calendar rows before the pick, so an
+    audited load can log the range of observation times before deduplication.
+    """
+    candidates = hourly_candidates(silver, calendar)
+    if watch is not None:
+        candidates = watch(candidates, F.to_timestamp(F.col("date")))
     picked = latest_per_key(
-        hourly_candidates(silver, calendar),
+        candidates,
         ["city_id", "date_key_id", "time_id"],
         _HOURLY_ORDER,
         columns=["city_id", "date_key_id", "time_id", *MEASURES, "date"],

@@ -14,9 +14,14 @@ DEFAULT_CALENDAR = ("2023-01-01", "2024-12-31")
 
 
 def dedupe_observations(silver: DataFrame) -> DataFrame:
-    """One silver row per (city_id, dt): the latest loaded copy, then the greatest request_id."""
+    """One silver row per (city_id, dt): the latest loaded copy, then the greatest request_id.
+
+    Extra columns of the input (beyond the silver ones) are carried along from the
+    picked row.
+    """
+    extra = [c for c in silver.columns if c not in SILVER_COLUMNS]
     return latest_per_key(
-        silver, ["city_id", "dt"], ["created_on", "request_id"], columns=SILVER_COLUMNS
+        silver, ["city_id", "dt"], ["created_on", "request_id"], columns=[*SILVER_COLUMNS, *extra]
     )
 
 

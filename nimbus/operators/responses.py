@@ -160,13 +160,20 @@ def usable_documents(responses: DataFrame) -> DataFrame:
     )
 
 
-def silver_rows(responses: DataFrame) -> DataFrame:
+def document_field(path: str) -> Column:
+    """A field of the decoded body by dotted path, for use in `silver_rows(extras=...)`."""
+    return _doc(path)
+
+
+def silver_rows(responses: DataFrame, extras: dict[str, Column] | None = None) -> DataFrame:
     """Flatten usable responses into typed silver observations, one per request_id.
 
     Each observation keeps its own load lineage; repeated observations of the same city
-    and time stay (deduplication by observation is a separate step).
+    and time stay (deduplication by observation is a separate step). `extras` adds
+    columns computed from the decoded body (see `document_field`), after the silver ones.
     """
-    return usable_documents(responses).select(*_silver_projection()).distinct()
+    extra_cols = [c.alias(n) for n, c in (extras or {}).items()]
+    return usable_documents(responses).select(*_silver_projection(), *extra_cols).distinct()
 
 
 def usable_facts(responses: DataFrame, *extra: str | Column) -> DataFrame:
@@ -213,6 +220,7 @@ __all__ = [
     "BRONZE_COLUMNS",
     "SILVER_COLUMNS",
     "bronze_rows",
+    "document_field",
     "quarantine_rows",
     "silver_rows",
     "usable_documents",
@@ -228,28 +236,28 @@ __all__ = [
 # JSON text, NULL otherwise; a body that is not one complete JSON object decodes to NULL.
 
 
-def _sql_int(path: str) -> str:
+def sql_int(path: str) -> str:
     return (
         f"CASE WHEN json_type(doc, '{path}') IN ('BIGINT', 'UBIGINT') "
         f"THEN TRY_CAST(json_extract_string(doc, '{path}') AS INTEGER) END"
     )
 
 
-def _sql_bigint(path: str) -> str:
+def sql_bigint(path: str) -> str:
     return (
         f"CASE WHEN json_type(doc, '{path}') IN ('BIGINT', 'UBIGINT') "
         f"THEN TRY_CAST(json_extract_string(doc, '{path}') AS BIGINT) END"
     )
 
 
-def _sql_float(path: str) -> str:
+def sql_float(path: str) -> str:
     return (
         f"CASE WHEN json_type(doc, '{path}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
         f"THEN CAST(json_extract_string(doc, '{path}') AS FLOAT) END"
     )
 
 
-def _sql_text(path: str) -> str:
+def sql_text(path: str) -> str:
     return (
         f"CASE WHEN json_type(doc, '{path}') = 'VARCHAR' THEN json_extract_string(doc, '{path}') "
         f"WHEN json_type(doc, '{path}') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN') "
@@ -266,8 +274,8 @@ documents AS (
 )"""
 
 USABLE_SQL_CONDITION = (
-    f"http_status = 200 AND doc IS NOT NULL AND ({_sql_int('$.id')}) IS NOT NULL "
-    f"AND ({_sql_bigint('$.dt')}) IS NOT NULL"
+    f"http_status = 200 AND doc IS NOT NULL AND ({sql_int('$.id')}) IS NOT NULL "
+    f"AND ({sql_bigint('$.dt')}) IS NOT NULL"
 )
 
 SILVER_SQL_CTE = (
@@ -275,24 +283,24 @@ SILVER_SQL_CTE = (
     + f""",
 silver AS (
   SELECT request_id,
-         {_sql_bigint('$.dt')} AS dt,
-         strftime(make_timestamp(({_sql_bigint('$.dt')}) * 1000000), '%Y-%m-%d %H:%M:%S') AS date,
-         {_sql_int('$.id')} AS city_id,
-         {_sql_text('$.name')} AS city_name,
-         {_sql_int('$.timezone')} AS timezone,
-         {_sql_text('$.sys.country')} AS country,
-         {_sql_float('$.coord.lat')} AS lat,
-         {_sql_float('$.coord.lon')} AS lon,
-         {_sql_float('$.main.temp')} AS temp,
-         {_sql_float('$.main.temp_min')} AS temp_min,
-         {_sql_float('$.main.temp_max')} AS temp_max,
-         {_sql_int('$.main.pressure')} AS pressure,
-         {_sql_int('$.main.humidity')} AS humidity,
-         {_sql_int('$.visibility')} AS visibility,
-         {_sql_float('$.wind.speed')} AS wind_speed,
-         {_sql_int('$.wind.deg')} AS wind_deg,
-         {_sql_float('$.wind.gust')} AS wind_gust,
-         {_sql_float('$.clouds.all')} AS clouds_all,
+         {sql_bigint('$.dt')} AS dt,
+         strftime(make_timestamp(({sql_bigint('$.dt')}) * 1000000), '%Y-%m-%d %H:%M:%S') AS date,
+         {sql_int('$.id')} AS city_id,
+         {sql_text('$.name')} AS city_name,
+         {sql_int('$.timezone')} AS timezone,
+         {sql_text('$.sys.country')} AS country,
+         {sql_float('$.coord.lat')} AS lat,
+         {sql_float('$.coord.lon')} AS lon,
+         {sql_float('$.main.temp')} AS temp,
+         {sql_float('$.main.temp_min')} AS temp_min,
+         {sql_float('$.main.temp_max')} AS temp_max,
+         {sql_int('$.main.pressure')} AS pressure,
+         {sql_int('$.main.humidity')} AS humidity,
+         {sql_int('$.visibility')} AS visibility,
+         {sql_float('$.wind.speed')} AS wind_speed,
+         {sql_int('$.wind.deg')} AS wind_deg,
+         {sql_float('$.wind.gust')} AS wind_gust,
+         {sql_float('$.clouds.all')} AS clouds_all,
          load_run_id, created_on, created_by
   FROM documents
   WHERE {USABLE_SQL_CONDITION}
@@ -319,10 +327,10 @@ WHERE NOT ({USABLE_SQL_CONDITION}) OR http_status IS NULL OR doc IS NULL
 def _weather_sql(n: int) -> str:
     i = n - 1
     return (
-        f"{_sql_int(f'$.weather[{i}].id')} AS weather_{n}_id, "
-        f"{_sql_text(f'$.weather[{i}].main')} AS weather_{n}_main, "
-        f"{_sql_text(f'$.weather[{i}].description')} AS weather_{n}_description, "
-        f"{_sql_text(f'$.weather[{i}].icon')} AS weather_{n}_icon"
+        f"{sql_int(f'$.weather[{i}].id')} AS weather_{n}_id, "
+        f"{sql_text(f'$.weather[{i}].main')} AS weather_{n}_main, "
+        f"{sql_text(f'$.weather[{i}].description')} AS weather_{n}_description, "
+        f"{sql_text(f'$.weather[{i}].icon')} AS weather_{n}_icon"
     )
 
 
@@ -331,34 +339,34 @@ BRONZE_SQL = (
     + DOCUMENTS_SQL_CTE
     + f"""
 SELECT request_id, city_key, http_status, body,
-       {_sql_int('$.visibility')} AS visibility,
-       {_sql_int('$.timezone')} AS timezone,
-       {_sql_float('$.main.temp')} AS main_temp,
-       {_sql_float('$.main.feels_like')} AS main_feels_like,
-       {_sql_float('$.main.temp_min')} AS main_temp_min,
-       {_sql_float('$.main.temp_max')} AS main_temp_max,
-       {_sql_int('$.main.pressure')} AS main_pressure,
-       {_sql_int('$.main.humidity')} AS main_humidity,
-       {_sql_int('$.main.sea_level')} AS main_sea_level,
-       {_sql_int('$.main.grnd_level')} AS main_grnd_level,
-       {_sql_float('$.clouds.all')} AS clouds_all,
-       {_sql_text('$.sys.country')} AS sys_country,
-       {_sql_bigint('$.sys.sunrise')} AS sys_sunrise,
-       {_sql_bigint('$.sys.sunset')} AS sys_sunset,
-       {_sql_bigint('$.dt')} AS dt,
-       {_sql_float('$.coord.lon')} AS coord_lon,
-       {_sql_float('$.coord.lat')} AS coord_lat,
-       {_sql_text('$.name')} AS name,
+       {sql_int('$.visibility')} AS visibility,
+       {sql_int('$.timezone')} AS timezone,
+       {sql_float('$.main.temp')} AS main_temp,
+       {sql_float('$.main.feels_like')} AS main_feels_like,
+       {sql_float('$.main.temp_min')} AS main_temp_min,
+       {sql_float('$.main.temp_max')} AS main_temp_max,
+       {sql_int('$.main.pressure')} AS main_pressure,
+       {sql_int('$.main.humidity')} AS main_humidity,
+       {sql_int('$.main.sea_level')} AS main_sea_level,
+       {sql_int('$.main.grnd_level')} AS main_grnd_level,
+       {sql_float('$.clouds.all')} AS clouds_all,
+       {sql_text('$.sys.country')} AS sys_country,
+       {sql_bigint('$.sys.sunrise')} AS sys_sunrise,
+       {sql_bigint('$.sys.sunset')} AS sys_sunset,
+       {sql_bigint('$.dt')} AS dt,
+       {sql_float('$.coord.lon')} AS coord_lon,
+       {sql_float('$.coord.lat')} AS coord_lat,
+       {sql_text('$.name')} AS name,
        CASE WHEN json_type(doc, '$.weather') = 'ARRAY'
             THEN CAST(json_array_length(doc, '$.weather') AS INTEGER) END AS weather_count,
        {_weather_sql(1)},
        {_weather_sql(2)},
-       {_sql_text('$.cod')} AS cod,
-       {_sql_int('$.id')} AS id,
-       {_sql_float('$.wind.speed')} AS wind_speed,
-       {_sql_int('$.wind.deg')} AS wind_deg,
-       {_sql_float('$.wind.gust')} AS wind_gust,
-       {_sql_text('$.base')} AS base,
+       {sql_text('$.cod')} AS cod,
+       {sql_int('$.id')} AS id,
+       {sql_float('$.wind.speed')} AS wind_speed,
+       {sql_int('$.wind.deg')} AS wind_deg,
+       {sql_float('$.wind.gust')} AS wind_gust,
+       {sql_text('$.base')} AS base,
        fetched_at, load_run_id, created_on, created_by
 FROM documents
 """
