@@ -150,17 +150,21 @@ def learned_temperature_forecast(spark: SparkSession, tables_dir: str) -> DataFr
 
 # Observation reports ----------------------------------------------------------------
 
-_EXTRAS = {
-    "condition_main": responses.document_field("weather")[0]["main"],
-    "condition_description": responses.document_field("weather")[0]["description"],
-    "condition_mains": responses.document_field("weather.main"),
-    "sunrise": responses.document_field("sys.sunrise"),
-    "sunset": responses.document_field("sys.sunset"),
-}
+def _extras() -> dict:
+    """Body fields some reports carry along with each observation."""
+    return {
+        "condition_main": responses.document_field("weather")[0]["main"],
+        "condition_description": responses.document_field("weather")[0]["description"],
+        "condition_mains": responses.document_field("weather.main"),
+        "sunrise": responses.document_field("sys.sunrise"),
+        "sunset": responses.document_field("sys.sunset"),
+    }
 
 
 def _observations(spark: SparkSession, tables_dir: str, *extras: str) -> DataFrame:
-    wanted = {k: _EXTRAS[k] for k in extras}
+    prepare(spark)
+    available = _extras()
+    wanted = {k: available[k] for k in extras}
     rows = responses.silver_rows(_responses(spark, tables_dir), wanted)
     return observations.observations(rows, DEFAULT_CALENDAR)
 
