@@ -488,3 +488,60 @@ def resume_silver_load(spark: SparkSession, tables_dir: str, after=None, loads_p
     while loads.resume_silver_load(wh, landed, after, loads_per_run):
         pass
     return loads.incremental_silver(wh, after)
+
+
+# Streaming jobs ---------------------------------------------------------------------
+
+
+def stream_source(tables_dir: str, name: str) -> str:
+    """Stream source pattern of a landing table stored as one file or a folder of files."""
+    return f"{tables_dir.rstrip('/')}/{name}.parquet*"
+
+
+def _stream_job(spark: SparkSession, tables_dir: str, run, table: str = "weather_responses") -> DataFrame:
+    from nimbus.session import work_dir
+
+    wh = _warehouse(spark)
+    return run(wh, stream_source(tables_dir, table), work_dir(spark, "stream-checkpoint"))
+
+
+def stream_bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from nimbus.streaming import jobs as sj
+
+    return _stream_job(spark, tables_dir, sj.stream_bronze_ingest)
+
+
+def stream_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from nimbus.streaming import jobs as sj
+
+    return _stream_job(spark, tables_dir, sj.stream_silver)
+
+
+def stream_hourly_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from nimbus.streaming import jobs as sj
+
+    return _stream_job(spark, tables_dir, sj.stream_hourly_latest)
+
+
+def stream_daily_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from nimbus.streaming import jobs as sj
+
+    return _stream_job(spark, tables_dir, sj.stream_daily_means)
+
+
+def stream_daily_means_watermarked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from nimbus.streaming import jobs as sj
+
+    return _stream_job(spark, tables_dir, sj.stream_daily_means_watermarked)
+
+
+def stream_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from nimbus.streaming import jobs as sj
+
+    return _stream_job(spark, tables_dir, sj.stream_status_counts)
+
+
+def stream_stuck_load_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from nimbus.streaming import jobs as sj
+
+    return _stream_job(spark, tables_dir, sj.stream_stuck_load_alerts, table="load_log")

@@ -95,7 +95,7 @@ class Warehouse:
     def columns(self, table: str) -> list[str]:
         return self.table(table).columns
 
-    def append(self, table: str, df: DataFrame, partition_by: str | None = None) -> None:
+    def append(self, table: str, df: DataFrame, partition_by: str | list[str] | None = None) -> None:
         """Append rows by name; the first append creates the table from the rows' schema."""
         self.ensure_namespace(table.rpartition(".")[0] or "default")
         if self.exists(table):
@@ -103,9 +103,23 @@ class Warehouse:
         else:
             writer = df.write.format("parquet").mode("append")
             if partition_by:
-                writer = writer.partitionBy(partition_by)
+                parts = [partition_by] if isinstance(partition_by, str) else list(partition_by)
+                writer = writer.partitionBy(*parts)
             writer.saveAsTable(self.name(table))
 
+    def replace_partitions(
+        self, table: str, df: DataFrame, partition_by: str | list[str]
+    ) -> None:
+        """Write `df` so that exactly the partitions it has rows for are replaced.
+
+        Creates the table partitioned by `partition_by` on first use. Writing the same
+        rows again leaves the same table, which makes replayed writes idempotent.
+        """
+        if self.exists(table):
+            self.overwrite(table, df, only_partitions=True)
+        else:
+            self.append(table, df, partition_by=partition_by)
+
     def insert_by_position(self, table: str, df: DataFrame) -> None:
         """INSERT INTO by column position, as into a table created from fixed DDL."""
         df.write.insertInto(self.name(table))

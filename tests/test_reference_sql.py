@@ -5,6 +5,7 @@ import pytest
 
 from nimbus import jobs
 from nimbus.operators import climate_sql, quality_sql, responses, runlog_sql, series_sql
+from nimbus.streaming import streaming_sql
 
 from compare import assert_same_rows, duckdb_frame
 
@@ -17,6 +18,7 @@ STATEMENTS = {
     **quality_sql.ORACLE_SQL,
     **runlog_sql.ORACLE_SQL,
     **series_sql.ORACLE_SQL,
+    **streaming_sql.ORACLE_SQL,
 }
 
 
