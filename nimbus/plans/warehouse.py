@@ -131,12 +131,16 @@ class Warehouse:
         `df` must not read the table itself; stage such a result first (see `stage`).
         """
         ordered = df.select(*self.columns(table))
-        mode = "dynamic" if only_partitions else "static"
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+        # Set on the session that runs the write: a streaming micro-batch runs in a cloned
+        # session that would not see a change made on the warehouse's session.
+        session = ordered.sparkSession
+        key = "spark.sql.sources.partitionOverwriteMode"
+        previous = session.conf.get(key, "static")
+        session.conf.set(key, "dynamic" if only_partitions else "static")
         try:
             ordered.write.insertInto(self.name(table), overwrite=True)
         finally:
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+            session.conf.set(key, previous)
         self.spark.catalog.refreshTable(self.name(table))
 
     def stage(self, table: str, df: DataFrame, tag: str) -> DataFrame:
