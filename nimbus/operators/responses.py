@@ -155,9 +155,14 @@ def usable_documents(responses: DataFrame) -> DataFrame:
 
     Copies are not removed here; callers narrow the projection first and then DISTINCT.
     """
-    return with_document(responses.where(F.col("http_status") == 200)).where(
-        usable(F.col("http_status"), F.col(_DOC))
+    documented = with_document(responses.where(F.col("http_status") == 200))
+    # The usable test runs inside a generator rather than a filter: Catalyst would push a
+    # filter on the decoded struct below the projection that decodes it and so parse every
+    # body twice, while it never inlines a projection into a generator.
+    keep = F.when(usable(F.col("http_status"), F.col(_DOC)), F.array(F.lit(True))).otherwise(
+        F.array().cast("array<boolean>")
     )
+    return documented.select("*", F.explode(keep).alias("_usable")).drop("_usable")
 
 
 def document_field(path: str) -> Column:

@@ -12,9 +12,25 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+def spread_small_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Round-robin a scan that has fewer splits than the session has cores.
+
+    Decoding JSON bodies is the heaviest per-row step; a landing file written as a
+    single row group would otherwise be decoded by one task. Inputs large enough to have
+    a split per core are returned unchanged, so this costs nothing at scale.
+    """
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if splits < cores else df
+
+
+def read_responses(spark: SparkSession, tables_dir: str, spread: bool = True) -> DataFrame:
     """Captured fetch responses (one row per delivery; redeliveries are exact copies)."""
-    return spark.read.schema(RESPONSES_SCHEMA).parquet(table_path(tables_dir, "weather_responses"))
+    df = spark.read.schema(RESPONSES_SCHEMA).parquet(table_path(tables_dir, "weather_responses"))
+    return spread_small_scan(spark, df) if spread else df
 
 
 def read_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
