@@ -61,12 +61,25 @@ def fetch_documents(
     """
     if tasks < 1 or max_attempts < 1:
         raise ValueError("tasks and max_attempts must be positive")
+    # Nested functions travel to the Python workers by value, so the workers need not be
+    # able to import this package.
+    retry_statuses = frozenset(RETRY_STATUSES)
+
+    def attempt(key):
+        status, body = None, None
+        for n in range(1, max_attempts + 1):
+            status, body = fetch(key)
+            if status is not None and status not in retry_statuses:
+                return status, body, n
+            if n < max_attempts and backoff_s > 0:
+                time.sleep(backoff_s * 2 ** (n - 1))
+        return status, body, max_attempts
 
     def run(batches):
         for pdf in batches:
             rows = []
             for key in pdf[key_column].tolist():
-                status, body, attempts = fetch_with_retries(fetch, int(key), max_attempts, backoff_s)
+                status, body, attempts = attempt(int(key))
                 rows.append((int(key), status, body, attempts, _dt.datetime.now(_dt.timezone.utc)))
             out = pd.DataFrame(rows, columns=["city_key", "http_status", "body", "attempts", "fetched_at"])
             out["http_status"] = out["http_status"].astype("Int32")
