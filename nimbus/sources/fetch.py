@@ -56,8 +56,8 @@ def fetch_documents(
 ) -> DataFrame:
     """Fetch one document per key with `fetch`, spread over `tasks` parallel tasks.
 
-    `fetch` must be picklable (a module-level function or a small object), since it
-    runs on the executors.
+    `fetch` runs on the executors, so it must be picklable; a closure travels by value,
+    while a module-level function or class needs its module importable on the workers.
     """
     if tasks < 1 or max_attempts < 1:
         raise ValueError("tasks and max_attempts must be positive")
