@@ -2,7 +2,7 @@
 
 Corrected mode (the default functions) keys the hourly fact by city, date and hour
 and averages the daily fact per city and date. The `*_as_written` functions reproduce
-the original pipeline's results for the same rows: hours joined to ids one off (hour 0
+the literal as-written semantics, kept for tables built that way: hours joined to ids one off (hour 0
 lost), no date in the hourly key, and a daily fact made of the rows of each date's
 last load, repeated per silver row and per city-dimension variant.
 """

@@ -1,8 +1,8 @@
 """Naive short-range forecast on the hourly fact, and its backtest.
 
 `forecast` adds, per city, the k hours after its last observed hour, each carrying the
-means of the city's last observed day. `forecast_as_written` reproduces the original
-notebook: nine measures smoothed in place and each city's five highest hour ids copied
+means of the city's last observed day. `forecast_as_written` keeps the literal
+as-written semantics: nine measures smoothed in place and each city's five highest hour ids copied
 one hour forward on the same date, flagged by text.
 """
 
@@ -70,7 +70,7 @@ def forecast(hourly: DataFrame, hours: int = 5) -> DataFrame:
 
 
 def forecast_as_written(hourly_as_written: DataFrame, hours: int = 5) -> DataFrame:
-    """The original forecast over the as-written hourly fact.
+    """The as-written forecast over the as-written hourly fact.
 
     Only rows loaded at their date's latest load time take part. Observed rows keep temp
     and get the nine other measures smoothed per city and date ('False'); each city's

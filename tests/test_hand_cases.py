@@ -1,4 +1,4 @@
-"""Small hand-made inputs with known answers, for each quirk of the original pipeline in both
+"""Small hand-made inputs with known answers, for each as-written quirk in both
 modes, and for the decoding and key rules."""
 
 import datetime as dt
