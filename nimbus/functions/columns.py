@@ -10,10 +10,15 @@ import datetime as _dt
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from nimbus.functions.schemas import CORRUPT_COLUMN, WEATHER_DOCUMENT_SCHEMA
+from nimbus.functions.schemas import WEATHER_DOCUMENT_SCHEMA
 
-_JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT_COLUMN}
+#: Strict JSON only: no single quotes and no NaN written as text.
+_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+#: Epoch seconds of the years 1 to 9999; a timestamp holds no others.
+_FIRST_SECOND, _LAST_SECOND = -62135596800, 253402300799
 
 
 def parse_document(body: Column | str) -> Column:
@@ -22,21 +27,19 @@ def parse_document(body: Column | str) -> Column:
     Fields are read by name: unknown keys are ignored, missing keys and values of the
     wrong JSON type are NULL, integer literals are accepted for float fields and any
     scalar is accepted as text for string fields. A body that is not one complete JSON
-    object (cut off, HTML, NULL) decodes to a NULL struct, even where the JSON reader
-    could salvage a prefix of it. The JSON reader flags both cut-off bodies and
-    wrongly typed fields in the corrupt column, so the second, stricter parse only runs
-    on the rare flagged rows.
+    object (cut off, HTML, trailing text, two objects, NULL) decodes to a NULL struct: it is
+    read as the only element of a list, which accepts nothing else.
     """
     body = F.col(body) if isinstance(body, str) else body
-    doc = F.from_json(body, WEATHER_DOCUMENT_SCHEMA, _JSON_OPTIONS)
-    complete = doc[CORRUPT_COLUMN].isNull() | F.json_object_keys(body).isNotNull()
-    return F.when(doc.isNotNull() & complete, doc)
+    listed = F.from_json(
+        F.concat(F.lit("["), body, F.lit("]")), ArrayType(WEATHER_DOCUMENT_SCHEMA), _JSON_OPTIONS
+    )
+    return F.when(F.size(listed) == 1, F.get(listed, 0))
 
 
 def is_complete_object(body: Column | str) -> Column:
     """True when the body is one complete JSON object ('{}' included)."""
-    body = F.col(body) if isinstance(body, str) else body
-    return F.coalesce(F.json_object_keys(body).isNotNull(), F.lit(False))
+    return parse_document(body).isNotNull()
 
 
 def usable(http_status: Column, doc: Column) -> Column:
@@ -46,24 +49,29 @@ def usable(http_status: Column, doc: Column) -> Column:
     )
 
 
+def representable(seconds: Column) -> Column:
+    """Epoch seconds that a timestamp can hold; others, which only faulty data has, are NULL."""
+    return F.when(seconds.between(_FIRST_SECOND, _LAST_SECOND), seconds)
+
+
 def epoch_ts(seconds: Column) -> Column:
     """Epoch seconds as a TIMESTAMP (UTC)."""
-    return F.timestamp_seconds(seconds)
+    return F.timestamp_seconds(representable(seconds))
 
 
 def dt_text(seconds: Column) -> Column:
     """Epoch seconds as 'yyyy-MM-dd HH:mm:ss' in the session time zone (UTC)."""
-    return F.from_unixtime(seconds, "yyyy-MM-dd HH:mm:ss")
+    return F.from_unixtime(representable(seconds), "yyyy-MM-dd HH:mm:ss")
 
 
 def date_key(seconds: Column) -> Column:
     """UTC calendar date of epoch seconds as the 'yyyyMMdd' key."""
-    return F.date_format(F.timestamp_seconds(seconds), "yyyyMMdd")
+    return F.date_format(epoch_ts(seconds), "yyyyMMdd")
 
 
 def utc_hour(seconds: Column) -> Column:
     """UTC hour of day, 0 to 23, of epoch seconds."""
-    return F.hour(F.timestamp_seconds(seconds))
+    return F.hour(epoch_ts(seconds))
 
 
 def seconds_between(later: Column, earlier: Column) -> Column:
@@ -73,7 +81,7 @@ def seconds_between(later: Column, earlier: Column) -> Column:
 
 def lag_seconds(load_time: Column, dt: Column) -> Column:
     """How far an observation (epoch seconds) lies before a load time, in seconds."""
-    return (F.unix_micros(load_time) - dt * F.lit(1_000_000)) / F.lit(1_000_000.0)
+    return (F.unix_micros(load_time) - representable(dt) * F.lit(1_000_000)) / F.lit(1_000_000.0)
 
 
 def to_date_value(value: str | _dt.date) -> _dt.date:

@@ -57,9 +57,6 @@ RUN_LOG_SCHEMA = T.StructType(
     ]
 )
 
-# Name of the column that receives the raw text of a body the JSON reader could not
-# convert completely; it never leaves the decoder.
-CORRUPT_COLUMN = "_unparsed"
 
 # The current-weather document. Differences from the service's loose typing: wind speed
 # is FLOAT (the service sends both 4 and 3.6), cod is STRING (sent as 200 or "404"), and
@@ -128,7 +125,6 @@ WEATHER_DOCUMENT_SCHEMA = T.StructType(
             ),
         ),
         T.StructField("base", T.StringType()),
-        T.StructField(CORRUPT_COLUMN, T.StringType()),
     ]
 )
 

@@ -9,6 +9,7 @@ so a data team can call them on catalog tables just as well.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nimbus.operators import (
     climate,
@@ -61,10 +62,6 @@ def rejected_city_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Bronze, quarantine, silver -------------------------------------------------------
 
 
-def quarantine_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return responses.quarantine_rows(_responses(spark, tables_dir))
-
-
 def dedupe_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return observations.dedupe_observations(silver(spark, tables_dir))
 
@@ -87,7 +84,7 @@ def dim_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dimensions.time_dimension(spark)
 
 
-def dim_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dim_city_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dimensions.city_dimension(silver(spark, tables_dir))
 
 
@@ -102,7 +99,7 @@ def city_attribute_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Facts ------------------------------------------------------------------------------
 
 
-def fact_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fact_hourly_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return facts.fact_hourly(silver(spark, tables_dir), job_stamp())
 
 
@@ -110,7 +107,7 @@ def fact_hourly_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
     return facts.fact_hourly_as_written(silver(spark, tables_dir), job_stamp())
 
 
-def fact_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fact_daily_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return facts.fact_daily(silver(spark, tables_dir), job_stamp())
 
 
@@ -119,11 +116,11 @@ def fact_daily_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def smooth_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return facts.smooth_measures(fact_hourly(spark, tables_dir))
+    return facts.smooth_measures(fact_hourly_rows(spark, tables_dir))
 
 
 def forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fc.forecast(fact_hourly(spark, tables_dir))
+    return fc.forecast(fact_hourly_rows(spark, tables_dir))
 
 
 def forecast_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,8 +130,6 @@ def forecast_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
 def forecast_backtest(spark: SparkSession, tables_dir: str, cutoff=None) -> DataFrame:
     """Forecast from the rows loaded up to `cutoff` (default: the median load time) and
     compare with the hourly fact of everything loaded."""
-    from pyspark.sql import functions as F
-
     rows = silver(spark, tables_dir)
     if cutoff is None:
         loads = _responses(spark, tables_dir).select("created_on").distinct()
@@ -145,7 +140,7 @@ def forecast_backtest(spark: SparkSession, tables_dir: str, cutoff=None) -> Data
 
 
 def learned_temperature_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return models.learned_temperature_forecast(fact_hourly(spark, tables_dir))
+    return models.learned_temperature_forecast(fact_hourly_rows(spark, tables_dir))
 
 
 # Observation reports ----------------------------------------------------------------
@@ -153,8 +148,8 @@ def learned_temperature_forecast(spark: SparkSession, tables_dir: str) -> DataFr
 def _extras() -> dict:
     """Body fields some reports carry along with each observation."""
     return {
-        "condition_main": responses.document_field("weather")[0]["main"],
-        "condition_description": responses.document_field("weather")[0]["description"],
+        "condition_main": F.get(responses.document_field("weather"), 0)["main"],
+        "condition_description": F.get(responses.document_field("weather"), 0)["description"],
         "condition_mains": responses.document_field("weather.main"),
         "sunrise": responses.document_field("sys.sunrise"),
         "sunset": responses.document_field("sys.sunset"),
@@ -182,7 +177,7 @@ def monthly_city_climate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def country_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return climate.country_daily_summary(_observations(spark, tables_dir), dim_city(spark, tables_dir))
+    return climate.country_daily_summary(_observations(spark, tables_dir), dim_city_rows(spark, tables_dir))
 
 
 def weekend_weekday_means(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -202,7 +197,7 @@ def observation_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_hottest_city_days(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return climate.top_hottest_city_days(fact_daily(spark, tables_dir), dim_city(spark, tables_dir))
+    return climate.top_hottest_city_days(fact_daily_rows(spark, tables_dir), dim_city_rows(spark, tables_dir))
 
 
 def latest_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -255,7 +250,7 @@ def approx_distinct_cities_daily(spark: SparkSession, tables_dir: str) -> DataFr
 
 def approx_temperature_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.approx_temperature_quantiles(
-        _observations(spark, tables_dir), dim_city(spark, tables_dir)
+        _observations(spark, tables_dir), dim_city_rows(spark, tables_dir)
     )
 
 
@@ -361,13 +356,42 @@ def flatten_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loads.load_silver(wh, responses.silver_rows(landed), job_stamp()).select(*SILVER_COLUMNS)
 
 
-def quarantine_responses_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+def quarantine_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the quarantined responses to their own table and return the stored rows."""
     from nimbus.plans import loads
 
     return loads.land_quarantine(_warehouse(spark), _responses(spark, tables_dir))
 
 
+def dim_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the city dimension table and return its rows."""
+    from nimbus.plans.warehouse import DIM_CITY_TABLE
+
+    wh = _warehouse(spark)
+    wh.create_from_ddl(DIM_CITY_TABLE)
+    columns = dimensions.DIM_CITY_COLUMNS
+    wh.insert_by_position(DIM_CITY_TABLE, dim_city_rows(spark, tables_dir).select(*columns))
+    return wh.table(DIM_CITY_TABLE).select(*columns)
+
+
+def fact_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the hourly fact table as an audited load and return its rows."""
+    from nimbus.functions.schemas import HOURLY_FACT_COLUMNS
+    from nimbus.plans import loads
+
+    stored = loads.load_hourly_fact(_warehouse(spark), silver(spark, tables_dir), job_stamp())
+    return stored.select(*HOURLY_FACT_COLUMNS)
+
+
+def fact_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the daily fact table as an audited load and return its rows."""
+    from nimbus.functions.schemas import DAILY_FACT_COLUMNS
+    from nimbus.plans import loads
+
+    stored = loads.load_daily_fact(_warehouse(spark), silver(spark, tables_dir), job_stamp())
+    return stored.select(*DAILY_FACT_COLUMNS)
+
+
 def audited_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flatten silver as an audited load stamped with the run's id, start time and author."""
     from nimbus.functions.schemas import SILVER_COLUMNS
@@ -375,8 +399,6 @@ def audited_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     from nimbus.plans.warehouse import SILVER_TABLE
 
     from nimbus.functions.columns import epoch_ts
-    from pyspark.sql import functions as F
-
     wh = _warehouse(spark)
     landed = _responses(spark, tables_dir)
     stored = audited_load(
@@ -417,8 +439,6 @@ def evolve_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _median_load_time(spark: SparkSession, tables_dir: str):
-    from pyspark.sql import functions as F
-
     loads_ = _responses(spark, tables_dir).select("created_on").distinct()
     return loads_.agg(F.percentile_approx("created_on", 0.5)).first()[0]
 
@@ -426,8 +446,6 @@ def _median_load_time(spark: SparkSession, tables_dir: str):
 def merge_hourly_fact(spark: SparkSession, tables_dir: str, cutoff=None) -> DataFrame:
     """Build the hourly fact from loads up to `cutoff` (default: the median load time),
     then upsert the later loads into it."""
-    from pyspark.sql import functions as F
-
     from nimbus.functions.schemas import HOURLY_FACT_COLUMNS
     from nimbus.plans import loads
 
@@ -440,8 +458,6 @@ def merge_hourly_fact(spark: SparkSession, tables_dir: str, cutoff=None) -> Data
 
 
 def merge_city_dimension(spark: SparkSession, tables_dir: str, cutoff=None) -> DataFrame:
-    from pyspark.sql import functions as F
-
     from nimbus.operators.dimensions import DIM_CITY_COLUMNS
     from nimbus.plans import loads
     from nimbus.plans.warehouse import DIM_CITY_TABLE
@@ -475,18 +491,16 @@ def export_daily_fact_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     from nimbus.session import work_dir
 
     folder = work_dir(spark, "daily-export")
-    return loads.export_daily_fact_files(spark, fact_daily(spark, tables_dir), folder)
+    return loads.export_daily_fact_files(spark, fact_daily_rows(spark, tables_dir), folder)
 
 
-def resume_silver_load(spark: SparkSession, tables_dir: str, after=None, loads_per_run: int = 25) -> DataFrame:
-    """Run the resumable silver load until no load is pending, `loads_per_run` loads per
-    commit, and return the silver rows loaded after `after`."""
+def resume_silver_load(spark: SparkSession, tables_dir: str, after=None) -> DataFrame:
+    """Run the resumable silver load over all pending loads and return the silver rows
+    loaded after `after`."""
     from nimbus.plans import loads
 
     wh = _warehouse(spark)
-    landed = _responses(spark, tables_dir)
-    while loads.resume_silver_load(wh, landed, after, loads_per_run):
-        pass
+    loads.resume_silver_load(wh, _responses(spark, tables_dir), after)
     return loads.incremental_silver(wh, after)
 
 

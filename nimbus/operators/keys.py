@@ -31,12 +31,12 @@ def key_status(id_col: Column) -> tuple[Column, Column]:
     remain but the value exceeds 2147483647, 'not_digits' otherwise.
     """
     text = _trimmed(id_col)
-    all_digits = text.rlike("^[0-9]+$")
+    all_digits = text.rlike(r"\A[0-9]+\z")
     significant = _significant_digits(text)
     fits = (F.length(significant) < 10) | (
         (F.length(significant) == 10) & (significant <= F.lit(str(INT_MAX)))
     )
-    key = F.when(all_digits & fits, significant.cast("int"))
+    key = F.when(all_digits & fits, significant.try_cast("int"))
     reason = (
         F.when(text == "", "blank")
         .when(all_digits & fits, None)

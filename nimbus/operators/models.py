@@ -1,15 +1,15 @@
-"""Learned models over the facts: climate clusters of cities and a per-city temperature
-model for the next hours."""
+"""Learned models over the facts: climate clusters of cities and a temperature model for the
+next hours."""
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from nimbus.functions.columns import epoch_ts
 
@@ -64,85 +64,63 @@ def climate_clusters(obs: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     )
 
 
-LEARNED_FORECAST_SCHEMA = T.StructType(
-    [
-        T.StructField("city_id", T.IntegerType()),
-        T.StructField("date_key_id", T.StringType()),
-        T.StructField("time_id", T.IntegerType()),
-        T.StructField("predicted_temp", T.DoubleType()),
-        T.StructField("model", T.StringType()),
-        T.StructField("training_pairs", T.LongType()),
-    ]
-)
-
-
-def _fit_and_predict(hours: int, min_pairs: int):
-    def run(city: pd.DataFrame) -> pd.DataFrame:
-        city = city.dropna(subset=["temp"])
-        if city.empty:
-            return pd.DataFrame(columns=[f.name for f in LEARNED_FORECAST_SCHEMA.fields])
-        t = city["hour_index"].to_numpy(dtype="int64")
-        y = city["temp"].to_numpy(dtype="float64")
-        order = np.argsort(t)
-        t, y = t[order], y[order]
-        has_prev = np.concatenate([[False], np.diff(t) == 1])
-        pairs = int(has_prev.sum())
-        last_t, last_y = int(t[-1]), float(y[-1])
-        last_day = last_t // 24
-        day_mean = float(y[t // 24 == last_day].mean())
-
-        def design(prev, hour_of_day):
-            angle = 2.0 * np.pi * np.asarray(hour_of_day) / 24.0
-            return np.column_stack(
-                [np.ones_like(angle), np.asarray(prev, dtype="float64"), np.sin(angle), np.cos(angle)]
-            )
-
-        if pairs >= min_pairs:
-            x = design(y[:-1][has_prev[1:]], t[has_prev] % 24)
-            coef, *_ = np.linalg.lstsq(x, y[has_prev], rcond=None)
-            model = "ar1_diurnal"
-        else:
-            coef, model = None, "day_mean"
-        out, prev = [], last_y
-        for step in range(1, hours + 1):
-            ti = last_t + step
-            if coef is None:
-                value = day_mean
-            else:
-                value = float(design([prev], [ti % 24]) @ coef)
-            prev = value
-            out.append((ti, value))
-        frame = pd.DataFrame(out, columns=["hour_index", "predicted_temp"])
-        day = pd.to_datetime(frame["hour_index"] // 24, unit="D", origin="unix")
-        return pd.DataFrame(
-            {
-                "city_id": city["city_id"].iloc[0],
-                "date_key_id": day.dt.strftime("%Y%m%d"),
-                "time_id": (frame["hour_index"] % 24 + 1).astype("int32"),
-                "predicted_temp": frame["predicted_temp"],
-                "model": model,
-                "training_pairs": pairs,
-            }
-        )
-
-    return run
-
-
-def learned_temperature_forecast(hourly: DataFrame, hours: int = 5, min_pairs: int = 8) -> DataFrame:
+#: Hours over which a past temperature loses most of its bearing on the next.
+MEMORY_HOURS = 6.0
+
+
+def _with_features(rows: DataFrame) -> DataFrame:
+    """Features of a temperature `gap` hours after a known one. All but the known temperature
+    vanish as the gap does, so the model starts from it."""
+    fade = 1 - F.exp(-F.col("gap") / MEMORY_HOURS)
+    angle = lambda hour: 2 * math.pi * F.pmod(hour, F.lit(24)) / 24
+    before, after = angle(F.col("hour_index")), angle(F.col("hour_index") + F.col("gap"))
+    features = {
+        "fade": fade,
+        "fading_temp": fade * F.col("temp"),
+        "sin_before": fade * F.sin(before),
+        "cos_before": fade * F.cos(before),
+        "sin_after": fade * F.sin(after),
+        "cos_after": fade * F.cos(after),
+    }
+    return VectorAssembler(inputCols=list(features), outputCol="features").transform(
+        rows.withColumns(features)
+    )
+
+
+def learned_temperature_forecast(hourly: DataFrame, hours: int = 5) -> DataFrame:
     """Predict each city's temperature for the `hours` hours after its last observed hour.
 
-    Per city, an ordinary least-squares model temp(t) = c + a*temp(t-1) + diurnal terms
-    is fit on consecutive hourly rows of the hourly fact and rolled forward; a city with
-    fewer than `min_pairs` consecutive pairs falls back to its last day's mean. A city's
-    hourly fact has at most 24 rows per calendar day, so each fit is bounded by the
-    calendar, not by the raw data volume.
+    One linear model serves all cities: it learns how far a temperature moves from the last
+    known one, given the hours between them and both times of day. A city with a single
+    observation is therefore predicted like any other. Columns: city_id, date_key_id,
+    time_id, predicted_temp. Cities without a temperature have no rows.
     """
     day = F.unix_date(F.to_date(F.col("date_key_id"), "yyyyMMdd")).cast("bigint")
-    rows = hourly.select(
+    rows = hourly.where(F.col("temp").isNotNull()).select(
         F.col("city_id").cast("int"),
         (day * 24 + F.col("time_id") - 1).alias("hour_index"),
         F.col("temp").cast("double"),
     )
-    return rows.groupBy("city_id").applyInPandas(
-        _fit_and_predict(hours, min_pairs), LEARNED_FORECAST_SCHEMA
+    # At most 24 rows per city and calendar day, whatever the volume of raw data.
+    following = Window.partitionBy("city_id").orderBy("hour_index")
+    pairs = rows.select(
+        "*",
+        (F.lead("hour_index").over(following) - F.col("hour_index")).alias("gap"),
+        (F.lead("temp").over(following) - F.col("temp")).alias("change"),
+    ).where(F.col("gap") <= 24)
+    # No time, no change: known without data, and enough to fit when no city has a pair.
+    still = rows.select("*", F.lit(0).cast("bigint").alias("gap"), F.lit(0.0).alias("change"))
+    model = LinearRegression(
+        featuresCol="features", labelCol="change", fitIntercept=False, regParam=1e-3
+    ).fit(_with_features(pairs.unionByName(still)))
+    latest = rows.groupBy("city_id").agg(
+        F.max("hour_index").alias("hour_index"), F.max_by("temp", "hour_index").alias("temp")
+    )
+    ahead = latest.withColumn("gap", F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(hours).cast("bigint"))))
+    hour = F.col("hour_index") + F.col("gap")
+    return model.transform(_with_features(ahead)).select(
+        "city_id",
+        F.date_format(F.date_from_unix_date(F.floor(hour / 24).cast("int")), "yyyyMMdd").alias("date_key_id"),
+        (F.pmod(hour, F.lit(24)) + 1).cast("int").alias("time_id"),
+        (F.col("temp") + F.col("prediction")).alias("predicted_temp"),
     )

@@ -99,7 +99,7 @@ def city_id_redirects(responses: DataFrame) -> DataFrame:
 
 
 def connected_components(
-    spark: SparkSession, edges: DataFrame, src: str, dst: str, max_rounds: int = 64
+    spark: SparkSession, edges: DataFrame, src: str, dst: str
 ) -> DataFrame:
     """Smallest vertex id of each connected component of an undirected edge list.
 
@@ -116,7 +116,7 @@ def connected_components(
     links = links.where(F.col("a") != F.col("b")).checkpoint()
     labels = edges.select(F.col(src).alias("v")).unionByName(edges.select(F.col(dst).alias("v")))
     labels = labels.distinct().select("v", F.col("v").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         from_neighbours = links.join(labels, links.b == labels.v).select(
             links.a.alias("v"), labels.label
         )
@@ -135,7 +135,6 @@ def connected_components(
         labels = jumped
         if changed == 0:
             return labels
-    raise RuntimeError(f"connected components did not settle within {max_rounds} rounds")
 
 
 def canonical_city_ids(spark: SparkSession, redirects: DataFrame) -> DataFrame:

@@ -170,6 +170,12 @@ def document_field(path: str) -> Column:
     return _doc(path)
 
 
+def delivered_silver_rows(responses: DataFrame, extras: dict[str, Column] | None = None) -> DataFrame:
+    """Silver observations of every usable delivery, redeliveries included."""
+    extra_cols = [c.alias(n) for n, c in (extras or {}).items()]
+    return usable_documents(responses).select(*_silver_projection(), *extra_cols)
+
+
 def silver_rows(responses: DataFrame, extras: dict[str, Column] | None = None) -> DataFrame:
     """Flatten usable responses into typed silver observations, one per request_id.
 
@@ -177,8 +183,7 @@ def silver_rows(responses: DataFrame, extras: dict[str, Column] | None = None) -
     and time stay (deduplication by observation is a separate step). `extras` adds
     columns computed from the decoded body (see `document_field`), after the silver ones.
     """
-    extra_cols = [c.alias(n) for n, c in (extras or {}).items()]
-    return usable_documents(responses).select(*_silver_projection(), *extra_cols).distinct()
+    return delivered_silver_rows(responses, extras).distinct()
 
 
 def usable_facts(responses: DataFrame, *extra: str | Column) -> DataFrame:

@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from nimbus.operators.facts import Stamp, stamp_rows
 from nimbus.plans.warehouse import Warehouse
 
+#: Names the load that wrote a row, for rows that keep the lineage of their source.
+WRITTEN_BY = "written_by_run"
+
 Watch = Callable[[DataFrame, Column], DataFrame]
 
 
@@ -30,15 +33,7 @@ class _RangeWatch:
         if self.observation is not None:
             raise RuntimeError("a load's range can be observed at one point only")
         self.observation = Observation(f"range_{uuid.uuid4().hex}")
-        # The set of lineage run ids is bounded by the number of loads, not rows.
-        source = F.col("load_run_id") if "load_run_id" in df.columns else F.lit(None).cast("string")
-        loads = F.collect_set(source)
-        return df.observe(
-            self.observation,
-            F.min(expr).alias("start"),
-            F.max(expr).alias("end"),
-            loads.alias("loads"),
-        )
+        return df.observe(self.observation, F.min(expr).alias("start"), F.max(expr).alias("end"))
 
 
 def _now() -> _dt.datetime:
@@ -73,6 +68,10 @@ def audited_load(
         rows = build(watch)
         if stamp_lineage:
             rows = stamp_rows(rows, stamp)
+        else:
+            rows = rows.withColumn(WRITTEN_BY, F.lit(stamp.run_id))
+            if wh.exists(table):
+                wh.add_column_if_missing(table, WRITTEN_BY, "STRING")
         if watch.observation is None:
             if range_expr is None:
                 raise ValueError("no range to log: pass range_expr or call watch()")
@@ -80,13 +79,12 @@ def audited_load(
         (write or (lambda df: wh.append(table, df)))(rows)
         metrics = watch.observation.get
         range_start, range_end = metrics.get("start"), metrics.get("end")
-        loads = list(metrics.get("loads") or [])
     except Exception as error:
         wh.log_event(
             start=stamp.start,
             status="FAILED",
             end=clock(),
-            comments=f"{type(error).__name__}: {error}"[:4000],
+            comments=f"{type(error).__name__}: {error}",
             logged_at=clock(),
             **log,
         )
@@ -102,4 +100,4 @@ def audited_load(
     )
     if stamp_lineage:
         return wh.load_rows(table, stamp.run_id)
-    return wh.table(table).where(F.col("load_run_id").isin(loads))
+    return wh.table(table).where(F.col(WRITTEN_BY) == stamp.run_id).drop(WRITTEN_BY)

@@ -27,6 +27,7 @@ from nimbus.plans.warehouse import (
     SILVER_TABLE,
     Warehouse,
 )
+from nimbus.session import checkpoint_dir
 
 DIM_TIME_COLUMNS = ["time_id", "time", "hour"]
 
@@ -356,61 +357,49 @@ def resume_silver_load(
     wh: Warehouse,
     landed: DataFrame,
     after: _dt.datetime | None = None,
-    max_loads: int | None = None,
     author: str = "nimbus",
 ) -> int:
-    """Flatten the landed loads that follow the last committed one into silver.
+    """Flatten every landed load that is not committed yet into silver.
 
-    Loads are committed whole: each run writes the silver rows of up to `max_loads`
-    pending loads (in load-time order) as one audited write that replaces exactly those
-    loads' partitions, then records them as committed. A stop between the write and the
-    record only makes the next run rewrite the same partitions, so no request is ever
-    appended twice. Returns the number of loads committed by this call.
+    A load is pending until its id is recorded, so loads that share a start time and loads
+    that land late are found as well. All pending loads are written in one audited pass, each
+    into its own partition, and then recorded. After a stop between the two, the next run
+    writes the same partitions again; readers see recorded loads only. Returns the number of
+    loads committed by this call.
     """
-    spark = wh.spark
-    done = None
+    checkpoint_dir(wh.spark)
+    pending = landed.groupBy("load_run_id").agg(F.min("created_on").alias("created_on"))
+    if after is not None:
+        pending = pending.where(F.col("created_on") > F.lit(after))
     if wh.exists(SILVER_PROGRESS_TABLE):
-        done = wh.table(SILVER_PROGRESS_TABLE).agg(F.max("created_on")).first()[0]
-    floor = max([t for t in (after, done) if t is not None], default=None)
-    pending = landed.select("created_on", "load_run_id").distinct()
-    if floor is not None:
-        pending = pending.where(F.col("created_on") > F.lit(floor))
-    pending = pending.orderBy("created_on", "load_run_id")
-    if max_loads is not None:
-        pending = pending.limit(max_loads)
-    batch = pending.collect()
-    if not batch:
+        done = wh.table(SILVER_PROGRESS_TABLE).select("load_run_id")
+        pending = pending.join(done, "load_run_id", "left_anti")
+    pending = pending.checkpoint()
+    count = pending.count()
+    if count == 0 and wh.exists(INCREMENTAL_SILVER_TABLE):
         return 0
-    ids = [r.load_run_id for r in batch]
-    rows = responses.silver_rows(landed.where(F.col("load_run_id").isin(ids)))
-    stamp = facts.Stamp.new(author)
-
-    def write(df: DataFrame) -> None:
-        if wh.exists(INCREMENTAL_SILVER_TABLE):
-            wh.overwrite(INCREMENTAL_SILVER_TABLE, df, only_partitions=True)
-        else:
-            wh.append(INCREMENTAL_SILVER_TABLE, df, partition_by="load_run_id")
-
+    rows = responses.silver_rows(landed.join(pending.select("load_run_id"), "load_run_id", "left_semi"))
     audited_load(
         wh,
         "PROCESSED",
         INCREMENTAL_SILVER_TABLE,
         lambda watch: rows,
-        stamp,
+        facts.Stamp.new(author),
         range_expr=epoch_ts(F.col("dt")),
         stamp_lineage=False,
-        write=write,
+        write=lambda df: wh.replace_partitions(INCREMENTAL_SILVER_TABLE, df, "load_run_id"),
     )
-    progress = spark.createDataFrame(
-        [(r.load_run_id, r.created_on) for r in batch], "load_run_id string, created_on timestamp"
-    ).withColumn("committed_at", F.current_timestamp())
-    wh.append(SILVER_PROGRESS_TABLE, progress)
-    return len(batch)
+    record_silver_loads(wh, pending)
+    return count
+
+
+def record_silver_loads(wh: Warehouse, written: DataFrame) -> None:
+    """Record loads (load_run_id, created_on) as committed."""
+    wh.append(SILVER_PROGRESS_TABLE, written.withColumn("committed_at", F.current_timestamp()))
 
 
 def incremental_silver(wh: Warehouse, after: _dt.datetime | None = None) -> DataFrame:
-    """Rows of the incremental silver table loaded after `after` (all when None)."""
-    rows = wh.table(INCREMENTAL_SILVER_TABLE).select(*SILVER_COLUMNS)
-    if after is not None:
-        rows = rows.where(F.col("created_on") > F.lit(after))
-    return rows
+    """Committed rows of the incremental silver table loaded after `after` (all when None)."""
+    done = wh.table(SILVER_PROGRESS_TABLE).select("load_run_id")
+    rows = wh.table(INCREMENTAL_SILVER_TABLE).join(done, "load_run_id", "left_semi").select(*SILVER_COLUMNS)
+    return rows if after is None else rows.where(F.col("created_on") > F.lit(after))

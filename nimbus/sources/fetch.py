@@ -9,6 +9,7 @@ requests, so delivery is at least once: downstream steps deduplicate by request.
 from __future__ import annotations
 
 import datetime as _dt
+import http.client
 import time
 import urllib.error
 import urllib.request
@@ -27,25 +28,6 @@ FETCHED_SCHEMA = (
 RETRY_STATUSES = {429, 500, 502, 503, 504}
 
 
-def fetch_with_retries(
-    fetch: Fetch, key: int, max_attempts: int = 3, backoff_s: float = 0.5
-) -> tuple[int | None, str | None, int]:
-    """Call `fetch(key)` until it answers with a final status or attempts run out.
-
-    A timeout (status None) or a status in RETRY_STATUSES is retried after an
-    exponentially growing pause; the last answer is returned with the attempt count.
-    """
-    status: int | None = None
-    body: str | None = None
-    for attempt in range(1, max_attempts + 1):
-        status, body = fetch(key)
-        if status is not None and status not in RETRY_STATUSES:
-            return status, body, attempt
-        if attempt < max_attempts and backoff_s > 0:
-            time.sleep(backoff_s * 2 ** (attempt - 1))
-    return status, body, max_attempts
-
-
 def fetch_documents(
     keys: DataFrame,
     fetch: Fetch,
@@ -108,5 +90,5 @@ class HttpFetch:
                 return reply.status, reply.read().decode("utf-8", errors="replace")
         except urllib.error.HTTPError as error:
             return error.code, error.read().decode("utf-8", errors="replace")
-        except (urllib.error.URLError, TimeoutError, OSError):
+        except (OSError, http.client.HTTPException):  # a broken reply is no OSError
             return None, None

@@ -139,18 +139,36 @@ def test_export_replaces_folder_content(spark, sf0001):
     assert again.select("date_key_id").distinct().count() > 1
 
 
-def test_resume_silver_load_after_a_stop(spark, wh, sf0001):
+def committed(wh) -> list[tuple]:
+    return sorted(map(tuple, loads.incremental_silver(wh).select(*SILVER_COLUMNS).collect()))
+
+
+def test_resume_silver_load_finds_late_loads_and_equal_start_times(spark, wh, sf0001):
     landed = read_responses(spark, sf0001)
-    assert loads.resume_silver_load(wh, landed, max_loads=2) == 2
-    # A stop after the write but before the progress record: the next run rewrites the
-    # same load partitions, so nothing is duplicated.
-    while loads.resume_silver_load(wh, landed, max_loads=3):
-        pass
-    got = loads.incremental_silver(wh).select(*SILVER_COLUMNS)
-    assert got.count() == got.select("request_id").distinct().count()
-    assert sorted(map(tuple, got.collect())) == sorted(
-        map(tuple, responses.silver_rows(landed).collect())
-    )
+    every = [r[0] for r in landed.select("load_run_id").distinct().orderBy("load_run_id").collect()]
+    same_start = landed.withColumn("created_on", F.lit("2024-01-05 00:00:00").cast("timestamp"))
+    early = same_start.where(F.col("load_run_id").isin(every[::2]))
+    assert loads.resume_silver_load(wh, early) == len(every[::2])
+    assert loads.resume_silver_load(wh, same_start) == len(every[1::2])
+    assert loads.resume_silver_load(wh, same_start) == 0
+    assert committed(wh) == sorted(map(tuple, responses.silver_rows(same_start).collect()))
+
+
+def test_resume_silver_load_after_a_stop_before_the_record(spark, wh, sf0001, monkeypatch):
+    landed = read_responses(spark, sf0001)
+    loads.resume_silver_load(wh, landed.limit(0))
+    assert committed(wh) == []
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(loads, "record_silver_loads", stop)
+        with pytest.raises(RuntimeError):
+            loads.resume_silver_load(wh, landed)
+    assert committed(wh) == []
+    assert loads.resume_silver_load(wh, landed) > 0
+    assert committed(wh) == sorted(map(tuple, responses.silver_rows(landed).collect()))
 
 
 def test_rebuild_star_schema_twice_gives_same_counts(spark, wh, sf0001):
@@ -162,6 +180,12 @@ def test_rebuild_star_schema_twice_gives_same_counts(spark, wh, sf0001):
     assert counts["dim.dim_date"] == 731 and counts["dim.dim_time"] == 24
 
 
+def test_end_to_end_load_twice_counts_alike(spark, wh, sf0001):
+    run = lambda: loads.end_to_end_load(wh, read_cities(spark, sf0001), read_responses(spark, sf0001))
+    stages = lambda report: sorted(tuple(r)[:1] + tuple(r)[3:] for r in report.collect())
+    assert stages(run()) == stages(run())
+
+
 def test_end_to_end_load(spark, wh, sf0001):
     report = loads.end_to_end_load(wh, read_cities(spark, sf0001), read_responses(spark, sf0001))
     rows = {r.stage: r for r in report.collect()}

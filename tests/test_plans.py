@@ -17,7 +17,7 @@ def test_core_plans_have_no_python(spark, sf0001):
 
 
 def test_latest_row_picks_are_partial_aggregates(spark, sf0001):
-    plan = physical(jobs.fact_hourly(spark, sf0001))
+    plan = physical(jobs.fact_hourly_rows(spark, sf0001))
     assert "partial_max_by" in plan
 
 
@@ -36,5 +36,5 @@ def test_series_windows_are_keyed_by_chunk(spark, sf0001):
 
 
 def test_calendar_filter_needs_no_join(spark, sf0001):
-    plan = physical(jobs.fact_daily(spark, sf0001))
+    plan = physical(jobs.fact_daily_rows(spark, sf0001))
     assert "BroadcastHashJoin" not in plan and "SortMergeJoin" not in plan
