@@ -9,7 +9,7 @@ normalised text is reported at its place in the original.
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import pandas as pd
@@ -97,6 +97,14 @@ class Normalised:
         k = bisect_right(self.at, position) - 1
         return self.source[k] + position - self.at[k]
 
+    def origin_of_end(self, position: int) -> int:
+        """Where a span that ends here ends in the source: behind all that a rewritten piece
+        stands for, but before characters removed next."""
+        k = bisect_left(self.at, position)
+        if k < len(self.at) and self.at[k] == position:
+            return self.source[k]
+        return self.source[k - 1] + position - self.at[k - 1]
+
     def rewrite(self, pattern: re.Pattern, replace) -> None:
         pieces, at, source, done, length = [], [], [], 0, 0
         for m in pattern.finditer(self.text):
@@ -110,7 +118,7 @@ class Normalised:
             source.append(self.origin(m.start()))
             length += len(new)
             at.append(length)
-            source.append(self.origin(m.end()))
+            source.append(self.origin_of_end(m.end()))
             done = m.end()
         if not pieces:
             return
@@ -141,7 +149,7 @@ def disguised_identifiers(text: str) -> list[Span]:
     plain.rewrite(AT, lambda _: "@")
     plain.rewrite(DOT, lambda _: ".")
     return [
-        (kind, plain.origin(start), plain.origin(end - 1) + 1)
+        (kind, plain.origin(start), plain.origin_of_end(end))
         for kind, start, end in plain_identifiers(plain.text)
     ]
 

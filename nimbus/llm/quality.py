@@ -38,7 +38,7 @@ RULES = (
     Rule("mean_word_chars", 2, 20),
     Rule("symbols_per_word", None, 0.5),
     Rule("shouts_per_word", None, 0.5),
-    Rule("stop_word_share", 0.02, None),
+    Rule("missing_stop_words", None, 1),
     Rule("repeated_line_share", None, 0.5),
 )
 
@@ -138,7 +138,8 @@ def measure_quality(
         "mean_word_chars": per_word("word_chars"),
         "symbols_per_word": per_word("n_symbols"),
         "shouts_per_word": per_word("n_shouts"),
-        "stop_word_share": per_word("n_stop_words"),
+        # Against one in fifty words, so that a short text may have none by chance.
+        "missing_stop_words": F.col("n_words") / 50 - F.col("n_stop_words"),
         "repeated_line_share": F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)),
     }
     base_failed = (F.col("n_words") < MIN_WORDS) | (
