@@ -5,6 +5,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from nimbus.llm import curriculum, id_coder, leaks, near_copies, token_files, web_archive
@@ -80,6 +81,20 @@ def test_range_coder_round_trip():
     assert len(payloads[0]) < 100 and len(payloads[2]) < 200
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a folder of tokenizer files")
+def test_word_encoder_equals_the_tokenizer():
+    from tokenizers import Tokenizer
+
+    path, draw = token_files.tokenizer_file(), random.Random(5)
+    plain, by_word = Tokenizer.from_file(path), token_files.WordEncoder(path)
+    plain.encode_special_tokens = True
+    parts = [*"    \n\tab.1_é漢😀\x0b\x1c\x85\u2003", "  ", "The", "'s", "\r\n", "</s>", "<|endoftext|>", "Ġ"]
+    for _ in range(100):
+        texts = ["".join(draw.choices(parts, k=draw.randrange(14))) for _ in range(40)]
+        expected = [plain.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [ids.tolist() for ids in by_word.encode(pa.array(texts))] == expected
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a folder of tokenizer files")
 def test_token_files_hold_the_tokenizer_ids(spark):
     from tokenizers import Tokenizer
