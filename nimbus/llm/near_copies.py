@@ -201,7 +201,7 @@ class SignatureTree:
     def __init__(self, sets: list[np.ndarray], percent: int):
         self.sets, self.percent = sets, percent
         self.sizes = np.array([len(s) for s in sets])
-        bits = 1 << int(min(4 * self.sizes.max(), 1 << 16)).bit_length()
+        bits = max(64, 1 << int(min(4 * self.sizes.max(), 1 << 16)).bit_length())  # whole numbers of 64 bits
         maps = np.zeros((len(sets), bits // 8), np.uint8)
         for row, hashes in zip(maps, sets, strict=True):
             places = (hashes & U(bits - 1)).astype(np.int64)

@@ -45,6 +45,13 @@ def test_near_copies_equal_brute_force(spark):
     assert got == {k: (len(s), group[k]) for k, s in enumerate(shingles)}
 
 
+def test_short_texts_may_be_near_copies(spark):
+    base = words(2, 10)  # six shingles of five words; one word more gives seven
+    rows = [(4, " ".join(base)), (7, " ".join(base + ["more"])), (9, " ".join(words(3, 10)))]
+    groups = near_copies.near_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in groups.collect()} == {4: 4, 7: 4, 9: 9}
+
+
 def test_leaks_survive_edits_but_not_unrelated_text(spark):
     item = " ".join(words(7, 40))
     changed = item.upper().replace(" ", ",  ", 5)[:60] + "x" + item[70:]
