@@ -383,6 +383,21 @@ def fact_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored.select(*HOURLY_FACT_COLUMNS)
 
 
+def fact_by_time_step(spark: SparkSession, tables_dir: str, step: str = "15 minutes") -> DataFrame:
+    """Rebuild the time dimension and the observation fact at one step; returns the fact's rows
+    with the label of their time."""
+    from nimbus.functions.schemas import HOURLY_FACT_COLUMNS
+    from nimbus.plans import loads
+    from nimbus.plans.warehouse import DIM_TIME_TABLE
+
+    wh, rows = _warehouse(spark), silver(spark, tables_dir)
+    loads.load_dimensions(wh, rows, step=step)
+    stored = loads.load_hourly_fact(wh, rows, job_stamp(), step=step)
+    labels = wh.table(DIM_TIME_TABLE).select("time_id", "time")
+    first, *others = HOURLY_FACT_COLUMNS
+    return stored.join(labels, "time_id", "left").select(first, "time", *others)
+
+
 def fact_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the daily fact table as an audited load and return its rows."""
     from nimbus.functions.schemas import DAILY_FACT_COLUMNS

@@ -74,7 +74,7 @@ def _seconds_of_day(text: str) -> int:
     return t.hour * 3600 + t.minute * 60 + t.second
 
 
-def _step_seconds(step: str | int | _dt.timedelta) -> int:
+def step_seconds(step: str | int | _dt.timedelta) -> int:
     if isinstance(step, _dt.timedelta):
         seconds = int(step.total_seconds())
     elif isinstance(step, int):
@@ -100,7 +100,7 @@ def time_dimension(
     The end is included only when a step lands on it. The position in the generated
     range is the 1-based id, so no global sort is needed.
     """
-    s0, s1, inc = _seconds_of_day(start), _seconds_of_day(end), _step_seconds(step)
+    s0, s1, inc = _seconds_of_day(start), _seconds_of_day(end), step_seconds(step)
     if s0 > s1:
         raise ValueError(f"time dimension start {start} is after its end {end}")
     rows = (s1 - s0) // inc + 1

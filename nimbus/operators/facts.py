@@ -24,7 +24,7 @@ from nimbus.functions.schemas import (
     MEASURE_TYPES,
     MEASURES,
 )
-from nimbus.operators.dimensions import city_dimension_as_written
+from nimbus.operators.dimensions import city_dimension_as_written, step_seconds
 from nimbus.operators.latest import latest_per_key
 from nimbus.operators.observations import DEFAULT_CALENDAR
 
@@ -66,13 +66,16 @@ def calendar_rows(silver: DataFrame, calendar: tuple[str, str] = DEFAULT_CALENDA
     )
 
 
-def hourly_candidates(silver: DataFrame, calendar: tuple[str, str] = DEFAULT_CALENDAR) -> DataFrame:
-    """Calendar rows with time_id = UTC hour + 1, before the latest-row pick.
+def hourly_candidates(
+    silver: DataFrame, calendar: tuple[str, str] = DEFAULT_CALENDAR, step: str | int | _dt.timedelta = "1 hour"
+) -> DataFrame:
+    """Calendar rows with their time_id, before the latest-row pick.
 
-    The id is the time-dimension row labelled with the start of the observation's hour
-    on the default hourly dimension, so no join with the dimension is needed.
+    The id is that of the last row, not later than the observation, of a time dimension that
+    starts at midnight and has the same step. It follows from the time of day, without a join.
     """
-    return calendar_rows(silver, calendar).withColumn("time_id", (F.col("hour") + 1).cast("int"))
+    time_id = F.floor(F.pmod("dt", F.lit(86400)) / step_seconds(step)) + 1
+    return calendar_rows(silver, calendar).withColumn("time_id", time_id.cast("int"))
 
 
 _HOURLY_ORDER = ["created_on", "dt", "request_id"]
@@ -83,13 +86,16 @@ def fact_hourly(
     stamp: Stamp,
     calendar: tuple[str, str] = DEFAULT_CALENDAR,
     watch=None,
+    step: str | int | _dt.timedelta = "1 hour",
 ) -> DataFrame:
     """Latest loaded observation per (city_id, date_key_id, time_id), stamped by the load.
 
+    `step` is that of the time dimension: 15-minute steps keep up to 96 rows a day.
+
     `watch(df, expr)`, when given, is applied to the calendar rows before the pick, so an
     audited load can log the range of observation times before deduplication.
     """
-    candidates = hourly_candidates(silver, calendar)
+    candidates = hourly_candidates(silver, calendar, step)
     if watch is not None:
         candidates = watch(candidates, F.to_timestamp(F.col("date")))
     picked = latest_per_key(

@@ -133,16 +133,16 @@ def load_dimensions(
 
 
 def load_hourly_fact(
-    wh: Warehouse, silver: DataFrame, stamp: facts.Stamp, calendar=DEFAULT_CALENDAR
+    wh: Warehouse, silver: DataFrame, stamp: facts.Stamp, calendar=DEFAULT_CALENDAR, step: str = "1 hour"
 ) -> DataFrame:
     """Audited FACT load of the hourly fact; logs the observation-time range of the
-    calendar rows before deduplication."""
+    calendar rows before deduplication. `step` must be that of the time dimension."""
     wh.create_from_ddl(HOURLY_FACT_TABLE)
     return audited_load(
         wh,
         "FACT",
         HOURLY_FACT_TABLE,
-        lambda watch: facts.fact_hourly(silver, stamp, calendar, watch=watch),
+        lambda watch: facts.fact_hourly(silver, stamp, calendar, watch=watch, step=step),
         stamp,
     )
 

@@ -201,3 +201,14 @@ def test_job_wrappers_write_in_fresh_warehouses(spark, sf0001):
     assert jobs.ingest_bronze(spark, sf0001).count() == read_responses(spark, sf0001).select(
         "request_id"
     ).distinct().count()
+
+
+def test_fact_finds_the_labels_of_its_time_step(spark, sf0001):
+    rows = jobs.fact_by_time_step(spark, sf0001).collect()
+    silver = {(r.city_id, r.date): r.dt for r in jobs.silver(spark, sf0001).collect()}
+    assert rows and len({(r.city_id, r.date_key_id, r.time_id) for r in rows}) == len(rows)
+    for r in rows:
+        quarter = silver[r.city_id, r.date] % 86400 // 900
+        assert (r.time_id, r.time) == (quarter + 1, f"{quarter // 4:02d}:{quarter % 4 * 15:02d}:00")
+    hourly = jobs.fact_by_time_step(spark, sf0001, "1 hour").drop("time")
+    assert without_lineage(hourly) == without_lineage(jobs.fact_hourly(spark, sf0001))
