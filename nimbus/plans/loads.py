@@ -27,7 +27,8 @@ from nimbus.plans.warehouse import (
     SILVER_TABLE,
     Warehouse,
 )
-from nimbus.session import checkpoint_dir
+from nimbus.session import checkpoint_dir, work_dir
+from nimbus.sources.fetch import Fetch, fetch_documents
 
 DIM_TIME_COLUMNS = ["time_id", "time", "hour"]
 
@@ -97,6 +98,43 @@ def load_silver(wh: Warehouse, silver: DataFrame, stamp: facts.Stamp) -> DataFra
     )
 
 
+def fetch_to_silver(
+    wh: Warehouse,
+    city_keys: DataFrame,
+    fetch: Fetch,
+    bronze_stamp: facts.Stamp,
+    silver_stamp: facts.Stamp,
+    max_tries: int = 3,
+    tasks: int = 8,
+    backoff_s: float = 0.5,
+) -> DataFrame:
+    """Fetch each key once, land the replies in bronze, and build silver from the stored rows.
+
+    The replies are written to the shared folder first, so no later step fetches again. A request
+    id joins the second at which the run started and the key; runs start at different seconds.
+    Returns the run's bronze rows with the tries made and whether silver holds the request.
+    """
+    folder = work_dir(wh.spark, "replies")
+    fetch_documents(city_keys, fetch, tasks, max_tries, backoff_s).write.parquet(folder)
+    replies = wh.spark.read.parquet(folder)
+    run = int(bronze_stamp.start.timestamp()) << 31
+    landed = facts.stamp_rows(replies.drop("attempts"), bronze_stamp).withColumn(
+        "request_id", F.lit(run) + F.col("city_key")
+    )
+    bronze = land_bronze(wh, landed, bronze_stamp)
+    silver = load_silver(wh, silver_from_bronze(bronze), silver_stamp)
+    held = silver.select("request_id", F.lit(True).alias("held"))
+    return (
+        bronze.join(replies.select("city_key", "attempts"), "city_key")
+        .join(held, "request_id", "left")
+        .withColumn("in_silver", F.col("held").isNotNull())
+        .select(
+            *["request_id", "city_key", "http_status", "body", "attempts", "id", "dt", "main_temp"],
+            *["in_silver", "load_run_id", "created_on", "created_by"],
+        )
+    )
+
+
 def land_quarantine(wh: Warehouse, landed: DataFrame) -> DataFrame:
     """Append the responses that cannot become observations to their own table."""
     run = uuid.uuid4().hex

@@ -212,3 +212,14 @@ def test_fact_finds_the_labels_of_its_time_step(spark, sf0001):
         assert (r.time_id, r.time) == (quarter + 1, f"{quarter // 4:02d}:{quarter % 4 * 15:02d}:00")
     hourly = jobs.fact_by_time_step(spark, sf0001, "1 hour").drop("time")
     assert without_lineage(hourly) == without_lineage(jobs.fact_hourly(spark, sf0001))
+
+
+def test_replies_are_fetched_once_and_reach_silver(spark, wh):
+    def fetch(key):  # made-up replies: even keys fail
+        return (200, '{"id":%d,"dt":1704067200}' % key) if key % 2 else (503, None)
+
+    first, second = stamp(), stamp()
+    keys = spark.createDataFrame([(k,) for k in range(1, 7)], "city_id int")
+    rows = loads.fetch_to_silver(wh, keys, fetch, first, second, backoff_s=0.0).collect()
+    assert {(r.city_key, r.attempts, r.in_silver) for r in rows} == {(k, 3 - k % 2 * 2, k % 2 == 1) for k in range(1, 7)}
+    assert [e[0] for e in events(wh, first.run_id) + events(wh, second.run_id)] == ["EXTRACTING", "COMPLETED"] * 2
