@@ -1,9 +1,9 @@
 """Benchmark decontamination: find passages of benchmark items in documents, edited ones too.
 
-Texts compare by their letters and digits alone. Two passages of m characters within k edits
-share at least m - q + 1 - k * q of their q-grams, all near one diagonal. So shared q-grams are
-counted in overlapping bands of diagonals, bands that reach the bound are kept, and a banded
-alignment settles the edits. Nearly all text drops out at the first look-up.
+Texts compare by their letters and digits alone. A quote with at most one edit per
+EDIT_SPACING letters keeps at least Q letters in a row, wherever in the item it starts. So the
+runs that a document shares with an item are looked up by their q-grams, and each run grows to
+both sides until the edits are used up. Nearly all text drops out at the first look-up.
 
 The benchmark goes to the tasks in blocks of bounded size, each run against all documents.
 """
@@ -22,14 +22,14 @@ from pyspark.sql import functions as F
 from nimbus.llm.text import read_table
 
 Q = 12
-PASSAGE = 100
 EDITS = 5  # per passage
-MIN_PASSAGE = 40  # characters; shorter items are common phrases
+EDIT_SPACING = 20  # letters of a passage per edit
+MIN_PASSAGE = 40  # letters; shorter ones are common phrases
 BLOCK_CHARS = 4_000_000
 SLICE_BYTES = 4_000_000
 
 #: Five-bit codes of bytes: letters without case, digits folded onto letters, all bytes of other
-#: scripts; 0 for blanks and punctuation, which do not count. The alignment compares exactly.
+#: scripts; 0 for blanks and punctuation, which do not count. Runs are compared exactly.
 FOLDED = np.zeros(256, np.uint8)
 for _byte in range(256):
     _char = chr(_byte)
@@ -51,85 +51,125 @@ def _slots(grams: np.ndarray, bits: int) -> np.ndarray:
     return (grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits)
 
 
-def banded_edits(passage: np.ndarray, text: np.ndarray, band: int) -> tuple[int, int]:
-    """Fewest edits between the passage and any stretch of the text that starts within the
-    first 2 * band + 1 places, and where that stretch ends. Row i covers text places i to
-    i + 2 * band."""
-    width = 2 * band + 1
-    padded = np.concatenate([text, np.zeros(max(0, len(passage) + width - len(text)), text.dtype)])
-    steps = np.arange(width)
-    row = np.zeros(width, np.int64)
-    for i, letter in enumerate(passage):
-        change = row + (padded[i : i + width] != letter)
-        skip = np.append(row[1:] + 1, len(passage) + 1)
-        best = np.minimum(change, skip)
-        row = np.minimum.accumulate(best - steps) + steps
-    last = int(np.argmin(row))
-    return int(row[last]), min(len(text), len(passage) + last)
+def _grow(
+    item: np.ndarray, item_at: np.ndarray, item_left: np.ndarray,
+    text: np.ndarray, text_at: np.ndarray, text_left: np.ndarray, step: int,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Align what follows each run, forwards (step 1) or backwards (-1), within EDITS edits.
 
-
-class PassageIndex:
-    """The q-grams of a block of benchmark items, each item cut into overlapping passages."""
+    Returns two arrays. The first has the letters of item and text that each number of edits
+    reaches, up to a letter that matches. The second has the edits up to the item's end (more
+    than EDITS if it is out of reach) and the letters of text up to there.
+    """
+    offsets, allowed = np.arange(-EDITS, EDITS + 1), np.arange(EDITS + 1)
+    reach = np.zeros((2, len(item_at), EDITS + 1), np.int64)
+    whole = np.stack([np.where(item_left > 0, EDITS + 1, 0), np.zeros(len(item_at), np.int64)])
+    live = np.flatnonzero(item_left > 0)
+    # A row has the edits after so many letters of the item, by how far the text is ahead.
+    row = np.tile(np.where(offsets < 0, EDITS + 1, offsets), (len(live), 1))
+    done = 0
+    while len(live):
+        place = done + offsets
+        known = (place >= 0) & (place < text_left[live, None])
+        letters = text[np.where(known, text_at[live, None] + step * place, 0)]
+        same = known & (letters == item[item_at[live] + step * done][:, None])
+        matched = np.where(same, row, EDITS + 1)
+        skipped = np.pad(row[:, 1:] + 1, ((0, 0), (0, 1)), constant_values=EDITS + 1)
+        row = np.minimum.accumulate(np.minimum(row + ~same, skipped) - offsets, axis=1) + offsets
+        done += 1
+        which, edits = np.nonzero(matched.min(1)[:, None] <= allowed)
+        reach[0, live[which], edits] = done
+        reach[1, live[which], edits] = done + offsets[matched.argmin(1)[which]]
+        ended, least = item_left[live] == done, row.min(1)
+        whole[0, live[ended]] = least[ended]
+        whole[1, live[ended]] = np.minimum(done + offsets[row.argmin(1)], text_left[live])[ended]
+        going = ~ended & (least <= EDITS)
+        live, row = live[going], row[going]
+    return reach, whole
+
+
+class ItemIndex:
+    """The q-grams of a block of benchmark items."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.passages: list[tuple[int, np.ndarray]] = []
-        for item, text in items:
-            letters = FOLDED[np.frombuffer(text.encode(), np.uint8)]
-            letters = letters[letters > 0]
-            if len(letters) < MIN_PASSAGE:
-                continue
-            starts = [*range(0, max(len(letters) - PASSAGE, 0), PASSAGE // 2), max(len(letters) - PASSAGE, 0)]
-            self.passages += [(item, letters[s : s + PASSAGE]) for s in starts]
-        grams = [_grams((p % 31 + 1).astype(np.uint8)) for _, p in self.passages]
-        sizes = np.array([len(g) for g in grams], np.int64)
-        values = np.concatenate(grams) if grams else np.empty(0, np.uint64)
+        coded = [(item, FOLDED[np.frombuffer(text.encode(), np.uint8)]) for item, text in items]
+        coded = [(item, letters[letters > 0]) for item, letters in coded]
+        coded = [(item, letters) for item, letters in coded if len(letters) >= MIN_PASSAGE]
+        self.items = np.array([item for item, _ in coded], np.int64)
+        self.starts = np.cumsum([0, *(len(letters) for _, letters in coded)])
+        self.letters = np.concatenate([np.empty(0, np.uint8), *(letters for _, letters in coded)])
+        grams = [_grams((letters % 31 + 1).astype(np.uint8)) for _, letters in coded]
+        values = np.concatenate([np.empty(0, np.uint64), *grams])
+        places = [np.arange(len(g)) + start for g, start in zip(grams, self.starts[:-1], strict=True)]
         order = np.argsort(values, kind="stable")
         self.values = values[order]
-        self.owner = np.repeat(np.arange(len(grams)), sizes)[order]
-        self.place = (np.arange(len(values)) - np.repeat(np.cumsum(sizes) - sizes, sizes))[order]
+        self.places = np.concatenate([np.empty(0, np.int64), *places])[order]
         self.bits = max(16, int(len(values)).bit_length() + 4)
         self.present = np.zeros(1 << self.bits, bool)
         self.present[_slots(self.values, self.bits)] = True
 
-    def search(self, data: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
-        """(row, item, first byte, end byte, edits) for each passage found in the rows of a
-        buffer; starts has the first byte of each row and the end."""
-        codes = CODES[data]
-        at = np.flatnonzero(codes)
-        if len(at) < Q or not len(self.values):
-            return
-        grams = _grams(codes[at])
+    def _runs(self, codes: np.ndarray, letters: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The longest runs that rows and items share: place in the text, in the items, size."""
+        grams = _grams(codes)
         hits = np.flatnonzero(self.present[_slots(grams, self.bits)])
         low = np.searchsorted(self.values, grams[hits])
         high = np.searchsorted(self.values, grams[hits], side="right")
-        row = np.searchsorted(starts, at[hits], side="right") - 1
-        counts = np.where(at[hits + Q - 1] < starts[row + 1], high - low, 0)
-        if not counts.sum():
-            return
-        each = np.repeat(np.arange(len(hits)), counts)
-        match = np.repeat(low, counts) + np.arange(len(each)) - np.repeat(np.cumsum(counts) - counts, counts)
-        passage = self.owner[match]
-        diagonal = hits[each] - self.place[match] + PASSAGE
-        # Bands of twice the width at every width: a run of diagonals within one width lies
-        # inside one of them.
-        width = 2 * EDITS + 1
-        band = np.concatenate([diagonal // width, diagonal // width - 1])
-        keys = np.stack([np.tile(passage, 2), band, np.tile(row[each], 2)])
-        order = np.lexsort(keys)
-        keys = keys[:, order]
-        firsts = np.flatnonzero(np.append(True, (keys[:, 1:] != keys[:, :-1]).any(0)))
-        shared = np.diff(np.append(firsts, keys.shape[1]))
-        sizes = np.array([len(p) for _, p in self.passages])
-        enough = shared >= np.maximum(1, sizes[keys[0, firsts]] - Q + 1 - EDITS * Q)
-        for p, b, r in keys[:, firsts[enough]].T:
-            item, letters = self.passages[p]
-            first, end = np.searchsorted(at, starts[r : r + 2])
-            begin = max(first, b * width - PASSAGE - EDITS)
-            text = FOLDED[data[at[begin : min(end, begin + len(letters) + 2 * width + 4 * EDITS)]]]
-            edits, length = banded_edits(letters, text, width + EDITS)
-            if edits <= EDITS:
-                start = at[min(begin + max(0, length - len(letters)), end - 1)]
-                yield int(r), item, int(start), int(at[begin + length - 1]) + 1, edits
+        inside = hits + Q <= ends[np.searchsorted(ends, hits, side="right")]
+        counts = np.where(inside, high - low, 0)
+        text = np.repeat(hits, counts)
+        place = self.places[np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(len(text))]
+        same = np.ones(len(text), bool)
+        for k in range(Q):
+            same &= letters[text + k] == self.letters[place + k]
+        text, place = text[same], place[same]
+        order = np.lexsort([text, text - place])
+        text, place = text[order], place[order]
+        follows = (np.diff(text) == 1) & (np.diff(place) == 1)
+        firsts = np.flatnonzero(np.append(True, ~follows)[: len(text)])
+        return np.stack([text[firsts], place[firsts], np.diff(firsts, append=len(text)) + Q - 1])
+
+    def search(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Row, item, first byte, end byte, letters and edits of each passage found in the rows
+        of a buffer, as columns; starts has the first byte of each row and the end."""
+        codes = CODES[data]
+        at = np.flatnonzero(codes)
+        if len(at) < Q or not len(self.values):
+            return np.empty((6, 0), np.int64)
+        letters, bounds = FOLDED[data[at]], np.searchsorted(at, starts)
+        text, place, size = self._runs(codes[at], letters, bounds)
+        row = np.searchsorted(bounds, text, side="right") - 1
+        item = np.searchsorted(self.starts, place, side="right") - 1
+        before, whole_before = _grow(
+            self.letters, place - 1, place - self.starts[item], letters, text - 1, text - bounds[row], -1
+        )
+        after, whole_after = _grow(
+            self.letters, place + size, self.starts[item + 1] - place - size,
+            letters, text + size, bounds[row + 1] - text - size, 1,
+        )
+        # The longest passage over all ways to spend the edits on both sides.
+        spent = np.add.outer(np.arange(EDITS + 1), np.arange(EDITS + 1))
+        length = before[0][:, :, None] + size[:, None, None] + after[0][:, None, :]
+        fits = (spent <= EDITS) & (length >= np.maximum(MIN_PASSAGE, EDIT_SPACING * spent))
+        ranked = np.where(fits, length * (EDITS + 1) - spent, -1).reshape(-1, spent.size)
+        best, each = ranked.argmax(1), np.arange(len(text))
+        left, right = np.divmod(best, EDITS + 1)
+        found = np.stack(
+            [
+                text - before[1][each, left],
+                text + size + after[1][each, right],
+                length.reshape(-1, spent.size)[each, best],
+                left + right,
+            ]
+        )
+        # A short item counts as a whole with more edits than a passage of its length.
+        total, items = whole_before[0] + whole_after[0], np.diff(self.starts)[item]
+        whole = (total <= EDITS) & (items < EDITS * EDIT_SPACING)
+        found = np.where(
+            whole, np.stack([text - whole_before[1], text + size + whole_after[1], items, total]), found
+        )
+        kept = whole | (ranked[each, best] >= 0)
+        start, end, length, edits = found[:, kept]
+        return np.stack([row[kept], self.items[item[kept]], at[start], at[end - 1] + 1, length, edits])
 
 
 def _blocks(benchmark: DataFrame, item_column: str, text_column: str) -> Iterator[list[tuple[int, str]]]:
@@ -150,14 +190,18 @@ def find_leaks(
     item_text: str = "text",
 ) -> DataFrame:
     """Benchmark passages in documents: id, item_id, start, end (code points, end exclusive),
-    passages found and fewest edits in one of them; one row per document and item.
-
-    A leak is a stretch of PASSAGE letters and digits of an item, or the whole of a shorter
-    one, within EDITS edits. Items with fewer than MIN_PASSAGE of them are ignored, as are
-    NULLs. Repeated rows of an id count as one; empty tables give an empty result.
+    passages found, letters of the longest and fewest edits in one of them; one row per
+    document and item.
+
+    A leak is any stretch of at least MIN_PASSAGE letters and digits of an item with at most
+    one edit per EDIT_SPACING of them; a passage ends after EDITS edits, and the next one goes
+    on. An item of fewer than EDITS * EDIT_SPACING letters also counts as a whole within EDITS
+    edits, if Q letters in a row are left. Letters outside ASCII count as their UTF-8 bytes.
+    Items with fewer than MIN_PASSAGE letters are ignored, as are NULLs. Repeated rows of an id
+    count as one; empty tables give an empty result.
     """
     kind = documents.schema[id_column].dataType.simpleString()
-    schema = f"id {kind}, item_id bigint, start int, end int, edits int"
+    schema = f"id {kind}, item_id bigint, start int, end int, letters int, edits int"
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).dropna()
     spark = documents.sparkSession
     found = []
@@ -165,7 +209,7 @@ def find_leaks(
         shared = spark.sparkContext.broadcast(items)
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            index = PassageIndex(shared.value)
+            index = ItemIndex(shared.value)
             for batch in batches:
                 ids, column = batch.column(0), batch.column(1)
                 offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset :][: len(column) + 1]
@@ -175,14 +219,16 @@ def find_leaks(
                     to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + SLICE_BYTES, side="right")) - 1)
                     base = offsets[at]
                     part = data[base : offsets[to]]
-                    for r, item, start, end, edits in index.search(part, offsets[at : to + 1] - base):
-                        text = part[offsets[at + r] - base :]
-                        shift = int(offsets[at + r] - base)
-                        begin = len(text[: start - shift].tobytes().decode(errors="ignore"))
-                        length = len(part[start:end].tobytes().decode(errors="ignore"))
-                        rows.append((ids[at + r].as_py(), item, begin, begin + length, edits))
+                    rows_at = offsets[at : to + 1] - base
+                    found = index.search(part, rows_at)
+                    if found.size:
+                        characters = np.cumsum((part & 0xC0) != 0x80)
+                        for r, item, start, end, letters, edits in found.T.tolist():
+                            before = characters[rows_at[r]] - 1
+                            begin, until = characters[start] - 1 - before, characters[end - 1] - before
+                            rows.append((ids[at + r].as_py(), item, begin, until, letters, edits))
                     at = to
-                frame = pd.DataFrame(rows, columns=["id", "item_id", "start", "end", "edits"])
+                frame = pd.DataFrame(rows, columns=["id", "item_id", "start", "end", "letters", "edits"])
                 yield pa.RecordBatch.from_pandas(frame, schema=arrow, preserve_index=False)
 
         from pyspark.sql.pandas.types import to_arrow_schema
@@ -197,6 +243,7 @@ def find_leaks(
             F.min("start").alias("start"),
             F.max("end").alias("end"),
             F.count(F.lit(1)).alias("passages"),
+            F.max("letters").alias("letters"),
             F.min("edits").alias("edits"),
         )
         .withColumnRenamed("id", id_column)

@@ -64,6 +64,17 @@ def test_leaks_survive_edits_but_not_unrelated_text(spark):
     assert leaks.find_leaks(documents, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_start_anywhere_in_an_item(spark):
+    item = "".join(words(9, 38))[:186]
+    quotes = [item[24:140], item[70:115], item[33:80] + "x" + item[81:130], item[:30], item[90:120]]
+    rows = [(k, f"{'z' * 50} {quote} {'y' * 50}") for k, quote in enumerate(quotes)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(11, item)], "item_id long, text string")
+    found = {r.doc_id: r for r in leaks.find_leaks(documents, benchmark).collect()}
+    assert {k: (r.letters, r.edits) for k, r in found.items()} == {0: (116, 0), 1: (45, 0), 2: (97, 1)}
+    assert all(rows[k][1][r.start : r.end] == quotes[k] for k, r in found.items())
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(k, "w " * (k % 7), "abc"[k % 3] if k % 50 else None) for k in range(3000)] + [(9999, None, "a")]
     documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
