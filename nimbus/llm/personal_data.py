@@ -42,7 +42,22 @@ DIGIT_WORDS = {
     for value, word in enumerate("zero one two three four five six seven eight nine".split())
 }
 _WORD = "(?:" + "|".join(DIGIT_WORDS) + ")"
-SPELLED = re.compile(rf"(?:plus[ -]{{1,3}})?{_WORD}(?:[ -]{{1,3}}{_WORD}){{6,}}", re.IGNORECASE)
+_ONE = rf"(?:[0-9]|(?<![A-Za-z]){_WORD}(?![A-Za-z]))"
+#: Numerals with a digit word after them, from the first numeral on, so that each is read once.
+_NUMERALS = (
+    r"(?<![0-9])(?<![0-9][ -])(?<![0-9][ -]{2})(?<![0-9][ -]{3})"
+    rf"(?=[0-9]++(?:[ -]{{1,3}}[0-9]++)*+[ -]{{0,3}}{_WORD}(?![A-Za-z]))"
+)
+#: Seven or more digits, at least one of them a word.
+SPELLED = re.compile(
+    rf"(?:plus[ -]{{1,3}})?(?:(?={_WORD})|{_NUMERALS}){_ONE}(?:[ -]{{0,3}}{_ONE}){{6,}}", re.IGNORECASE
+)
+#: Quick to search for in lower case; a text without any has no spelled number or "at".
+HINTS_OF_SPELLED = (
+    re.compile(rf"[0-9][ -]{{0,3}}{_WORD}"),
+    re.compile(rf"{_WORD}[ -]{{0,3}}(?:[0-9]|{_WORD})"),
+)
+HINT_OF_AT = re.compile(r"[\s\[({<]at[\s\])}>]")
 _DOT = r"(?:\s*[\[({<]\s*dot\s*[\])}>]\s*|\s+dot\s+)"
 AT = re.compile(
     r"(?<=[A-Za-z0-9])(?:\s*[\[({<]\s*at\s*[\])}>]\s*|\s+at\s+)(?=[A-Za-z0-9-]+(?:\.|" + _DOT + r")[A-Za-z])",
@@ -130,18 +145,22 @@ class Normalised:
 
 
 def _spelled_digits(found: str) -> str:
-    words = re.split("[ -]+", found.lower())
-    return "".join("+" if w == "plus" else DIGIT_WORDS[w] for w in words)
+    words = re.findall("[0-9]+|[a-z]+", found.lower())
+    return "".join("+" if w == "plus" else DIGIT_WORDS.get(w, w) for w in words)
 
 
 def disguised_identifiers(text: str) -> list[Span]:
-    """Identifiers that show only after normalisation, at their source positions."""
+    """Identifiers that show only after normalisation, at their source positions.
+
+    A bare "at" before a domain counts as a disguise: "jane at example.com" cannot be told from
+    "more at example.com", so both are reported.
+    """
     foreign = not text.isascii() and (FOREIGN.search(text) or INVISIBLE.search(text))
     lowered = text.lower()
     dotted = "dot" in lowered and DOT.search(text)
-    parted = lowered.replace("-", " ")
-    spelled = sum(parted.count(f"{w} ") for w in DIGIT_WORDS) >= 6 and SPELLED.search(text)
-    if not (foreign or dotted or spelled):
+    addressed = HINT_OF_AT.search(lowered) and AT.search(text)
+    spelled = any(hint.search(lowered) for hint in HINTS_OF_SPELLED) and SPELLED.search(text)
+    if not (foreign or dotted or addressed or spelled):
         return []
     plain = Normalised(text.translate(SAME_LENGTH) if foreign else text)
     plain.rewrite(INVISIBLE, lambda _: "")
