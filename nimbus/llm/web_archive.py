@@ -7,16 +7,24 @@ target address and capture date carry over, so either record can be used without
 
 from __future__ import annotations
 
+from html import unescape
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 #: Elements whose content is not part of the text, and those that end a line.
 HIDDEN = r"(?is)<!--.*?-->|<(script|style|noscript|template|head)\b[^>]*>.*?</\1\s*>"
 BREAKS = r"(?i)</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|section|article|nav|header|footer|title|blockquote|pre|hr)\b[^>]*>"
 TAGS = r"<[a-zA-Z/!?][^>]*>"
 
-#: Named character references of the markup characters and the space; & comes last.
-REFERENCES = (("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&amp;", "&"))
+
+def _decode_references(texts: pa.Array) -> pa.Array:
+    """Named and numeric character references as characters, no-break spaces as spaces."""
+    return pa.array(
+        [text and unescape(text).replace("\xa0", " ") for text in texts.to_pylist()], pa.string()
+    )
 
 
 def plain_text(html: Column) -> Column:
@@ -24,8 +32,7 @@ def plain_text(html: Column) -> Column:
     text = F.regexp_replace(html, HIDDEN, "")
     text = F.regexp_replace(F.regexp_replace(text, r"\s+", " "), BREAKS, "\n")
     text = F.regexp_replace(text, TAGS, "")
-    for name, character in REFERENCES:
-        text = F.replace(text, F.lit(name), F.lit(character))
+    text = F.arrow_udf(_decode_references, StringType())(text)
     return F.btrim(F.regexp_replace(text, r" *\n[ \n]*", "\n"), F.lit(" \n"))
 
 
@@ -79,8 +86,10 @@ def derive_records(responses: DataFrame) -> DataFrame:
     first = F.filter(
         fields, lambda f, i: F.array_position(F.transform(fields, lambda g: g["name"]), f["name"]) == i + 1
     )
-    read = parts.withColumn("source_headers", F.map_from_entries(first)).withColumn(
-        "source_digest", _digest(F.col("body"))
+    read = (
+        parts.withColumn("source_headers", F.map_from_entries(first))
+        .withColumn("source_digest", _digest(F.col("body")))
+        .withColumn("plain", plain_text(F.col("body")))
     )
     listed = F.array_join(
         F.transform(F.map_entries("source_headers"), lambda e: F.concat(e["key"], F.lit(": "), e["value"])), "\r\n"
@@ -103,7 +112,7 @@ def derive_records(responses: DataFrame) -> DataFrame:
 
     derived = F.array(
         record("metadata", "application/warc-fields", described),
-        record("conversion", "text/plain", plain_text(F.col("body"))),
+        record("conversion", "text/plain", F.col("plain")),
     )
     return read.withColumn("record", F.explode(derived)).select(
         "record.record_id",

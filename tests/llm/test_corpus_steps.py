@@ -141,3 +141,10 @@ def test_archive_records_refer_to_their_response(spark):
     assert len(records) == 4
     text = next(r for r in records if r.record_type == "conversion" and r.refers_to)
     assert (text.refers_to, text.content, text.source_headers) == ("<urn:a>", "One & two\nthree", {"server": "s"})
+
+
+def test_plain_text_decodes_all_character_references(spark):
+    page = "<p>&copy; 2024 &middot; caf&eacute;&nbsp;&#8217;s &#x2014; &amp;lt; &lt;b&gt;</p><p>a &amp; b</p>"
+    pages = spark.createDataFrame([(page,), (None,)], "html string")
+    texts = [r[0] for r in pages.select(web_archive.plain_text(pages.html)).collect()]
+    assert texts == ["© 2024 · café ’s — &lt; <b>\na & b", None]
