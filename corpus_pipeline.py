@@ -25,9 +25,10 @@ def keep_prose(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group of near copies, keep the document with the smallest id."""
+    """Of each group of near copies, keep the document with the smallest id, and one row of it."""
     first = near_copies(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    kept = docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    return kept.dropDuplicates(["doc_id", "text"])
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -37,9 +38,14 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources reach their target weights."""
-    plan = plan_mix(docs).where(F.size("positions") > 0).select("doc_id", "positions")
-    used = docs.join(plan, "doc_id").withColumn("position", F.explode("positions"))
+    """Repeat or leave out documents so that the sources reach their target weights.
+
+    Each row is planned by itself, also where rows repeat an id, so the plan comes back by the
+    row's place in its file.
+    """
+    rows = docs.withColumn("row_key", F.concat_ws(":", "_metadata.file_name", "_metadata.row_index"))
+    plan = plan_mix(rows, carried=("row_key",)).where(F.size("positions") > 0).select("row_key", "positions")
+    used = rows.join(plan, "row_key").withColumn("position", F.explode("positions"))
     return used.orderBy("position").select(docs.columns)
 
 

@@ -79,8 +79,10 @@ def plan_mix(
     text_column: str = "text",
     source_column: str = "source",
     seed: int = 17,
+    carried: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Training positions per document: id, size in words, source_size, target, positions.
+    """Training positions per document: id, size in words, source_size, target, positions, and
+    the carried columns, which can tell rows with the same id apart.
 
     `positions` holds the time of each use, so its length is how often the document is taken
     whole; it is empty for a document left out. The queue of a source follows a hash of the id
@@ -98,6 +100,7 @@ def plan_mix(
         F.when(filled, counted).otherwise(0).cast("long").alias("size"),
         shuffled.alias("place"),
         F.pmod(F.shiftright(shuffled, 20), F.lit(QUEUE_PARTS)).cast("int").alias("part"),
+        *carried,
     ).checkpoint()
     parts = queue.groupBy("source", "part").agg(F.sum("size").alias("part_size"))
     earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -126,6 +129,7 @@ def plan_mix(
         "source_size",
         "target",
         F.transform(taken, lambda at: _position(at / F.col("target"), F.col("tilt"))).alias("positions"),
+        *carried,
     )
 
 

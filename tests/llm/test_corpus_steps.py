@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from nimbus.llm import curriculum, id_coder, leaks, near_copies, token_files, web_archive
 from nimbus.session import work_dir
 
@@ -90,6 +91,24 @@ def test_mix_meets_its_targets(spark):
     assert all(list(a) == list(b) for a, b in zip(both.positions_x, both.positions_y))
 
 
+def stored(spark, rows):
+    folder = work_dir(spark, "test-documents")
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def test_repeated_rows_are_kept_once(spark):
+    rows = [(k // 5, " ".join(words(k // 5, 20)), "a") for k in range(20)]
+    kept = corpus_pipeline.keep_one_copy(spark, stored(spark, rows), "")
+    assert sorted(map(tuple, kept.collect())) == rows[::5]
+
+
+def test_mix_takes_repeated_rows_one_by_one(spark):
+    rows = [(k % 4, f"word {k % 4}", "a") for k in range(40)]
+    mixed = corpus_pipeline.mix_sources(spark, stored(spark, rows), "")
+    assert abs(mixed.count() - 60) <= 1  # one and a half times as many words
+
+
 def test_range_coder_round_trip():
     draw = np.random.default_rng(3)
     ids = np.stack([np.zeros(500, int), draw.integers(0, 400, 500), np.arange(500) % 7, draw.geometric(0.2, 500) - 1])
