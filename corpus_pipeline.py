@@ -50,8 +50,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def write_corpus(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Write the token files and return where each document lies in them."""
-    return read_tokens(write_tokens(docs, work_dir(spark, "corpus"), tokenizer_file()))
+    """Write the token files in the order of the stored rows, which is that of training, and
+    return where each document lies in them."""
+    part = F.regexp_extract("_metadata.file_name", r"\Apart-(\d+)", 1).try_cast("long")
+    ordered = docs.withColumn("position", F.struct(part, "_metadata.file_name", "_metadata.row_index"))
+    folder = work_dir(spark, "corpus")
+    return read_tokens(write_tokens(ordered, folder, tokenizer_file(), order_column="position"))
 
 
 STAGES = [

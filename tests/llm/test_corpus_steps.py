@@ -152,6 +152,13 @@ def test_token_files_hold_the_tokenizer_ids(spark):
     assert len(got) == 8
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a folder of tokenizer files")
+def test_corpus_is_written_in_training_order(spark):
+    order = [7, 3, 9, 3, 1, 8, 7, 2] * 20
+    files = corpus_pipeline.write_corpus(spark, stored(spark, [(k, f"text {k}", "a") for k in order]), "")
+    assert [r.doc_id for r in sorted(files.collect(), key=lambda r: r.start)] == order
+
+
 def test_archive_records_refer_to_their_response(spark):
     page = "<html><head><title>t</title></head><body><p>One &amp; two</p><script>x()</script><p>three</p></body>"
     rows = [("<urn:a>", "http://a/", "2024", "HTTP/1.1 200 OK\r\nServer: s\r\nServer: t\r\n\r\n" + page), (None, None, None, None)]
