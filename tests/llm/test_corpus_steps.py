@@ -124,7 +124,6 @@ def test_word_encoder_equals_the_tokenizer():
 
     path, draw = token_files.tokenizer_file(), random.Random(5)
     plain, by_word = Tokenizer.from_file(path), token_files.WordEncoder(path)
-    plain.encode_special_tokens = True
     parts = [*"    \n\tab.1_é漢😀\x0b\x1c\x85\u2003", "  ", "The", "'s", "\r\n", "</s>", "<|endoftext|>", "Ġ"]
     for _ in range(100):
         texts = ["".join(draw.choices(parts, k=draw.randrange(14))) for _ in range(40)]
