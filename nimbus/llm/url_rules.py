@@ -1,4 +1,4 @@
-"""URL filter: all glob rules run at once over each address, as bits of one automaton.
+"""URL filter: all globs of a kind run at once over each address, as bits of one automaton.
 
 Every pattern becomes a row of states, one bit per literal character, packed one after another
 into 64-bit words. Reading a character shifts all states by one, keeps those whose next
@@ -48,7 +48,7 @@ SPAM_GLOBS = (
     "*/cgi-bin/*",
 )
 
-ADDRESS = re.compile(r"://([^/?#]*)([^?#]*)", re.DOTALL)
+ADDRESS = re.compile(r"://([^/?#]*)([^?#]*)(?:\?[^#]*)?", re.DOTALL)
 TO_LOWER = str.maketrans(UPPER, LOWER)
 
 
@@ -104,10 +104,11 @@ class GlobSet:
         return found
 
 
-def host_and_path(url: str | None) -> tuple[str, str]:
-    """Host in lower case and path; both empty without a `://`."""
+def address_parts(url: str | None) -> tuple[str, str, str]:
+    """Host in lower case, path, and the whole address in lower case up to its fragment; all
+    empty without a `://`."""
     found = ADDRESS.search(url or "")
-    return (found[1].translate(TO_LOWER), found[2]) if found else ("", "")
+    return (found[1].translate(TO_LOWER), found[2], url[: found.end()].translate(TO_LOWER)) if found else ("", "", "")
 
 
 def judge_urls(
@@ -120,29 +121,31 @@ def judge_urls(
     """Host, path, deciding rule and verdict (allow or block) per address.
 
     The longest fitting host rule decides; without one `rule` is NULL and the spam globs
-    decide. NULL and malformed addresses have an empty host and path and are allowed, for
+    decide, over the whole address with its query string and without case. NULL and malformed addresses have an empty host and path and are allowed, for
     they name no site to object to. Repeated rows are judged alike; other columns are ignored.
     """
     ranked = sorted(rules, key=lambda r: len(r.host + r.path))
     # A leading dot makes a host its own subdomain, so one glob covers both.
-    globs = [(f"*.{r.host}{r.path}*", True) for r in ranked] + [(g, False) for g in spam]
+    hosts = [(f"*.{r.host}{r.path}*", True) for r in ranked]
+    unwanted = [(g.translate(TO_LOWER), False) for g in spam]
     kind = pages.schema[id_column].dataType.simpleString()
 
     def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        automaton = GlobSet(globs)
+        host_globs, spam_globs = GlobSet(hosts), GlobSet(unwanted)
         names = np.array([None, *(r.host + r.path for r in ranked)], object)
         verdicts = np.array(["", *(r.verdict for r in ranked)], object)
         for batch in batches:
-            parts = [host_and_path(u) for u in batch[url_column]]
-            found = automaton.matches([f".{host}{path}" for host, path in parts])
-            fits = found[:, : len(ranked)]
+            parts = [address_parts(u) for u in batch[url_column]]
+            fits = host_globs.matches([f".{host}{path}" for host, path, _ in parts])
             best = np.where(fits.any(1), len(ranked) - np.argmax(fits[:, ::-1], 1), 0)
-            other = np.where(found[:, len(ranked) :].any(1), "block", "allow")
+            other = np.full(len(parts), "allow", object)
+            open_ones = np.flatnonzero(best == 0)
+            other[open_ones[spam_globs.matches([parts[k][2] for k in open_ones]).any(1)]] = "block"
             yield pd.DataFrame(
                 {
                     id_column: batch[id_column],
-                    "host": [host for host, _ in parts],
-                    "path": [path for _, path in parts],
+                    "host": [host for host, _, _ in parts],
+                    "path": [path for _, path, _ in parts],
                     "rule": names[best],
                     "verdict": np.where(best > 0, verdicts[best], other),
                 }
