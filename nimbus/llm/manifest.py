@@ -21,7 +21,7 @@ from nimbus.session import work_dir
 #: Nodes that share a parent.
 FANOUT = 16
 
-DIGEST_CHARS = 64
+DIGEST_BYTES = 32
 
 #: A node has one copy for so many leaves below it, so that no climb sends them all to one task.
 COPY_LEAVES = 256
@@ -29,31 +29,53 @@ COPY_LEAVES = 256
 #: Columns of a document that its leaf covers, in this order.
 COVERED = ("doc_id", "source", "lang", "n_chars", "text")
 
-ROW_LIMIT = "spark.sql.cteRecursionRowLimit"
+#: The recursion has no limit of rows, and Spark may broadcast nodes up to this size, as it moves all
+#: climbing rows once more where it cannot.
+CLIMB_SETTINGS = {
+    "spark.sql.cteRecursionRowLimit": "-1",
+    "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+}
 
+def _others(run: str, slot: str) -> tuple[str, str]:
+    """The digests before and after a slot of a run."""
+    return f"substring({run}, 1, {slot} * {DIGEST_BYTES})", f"substring({run}, ({slot} + 1) * {DIGEST_BYTES} + 1)"
+
+
+#: The siblings of a climbing row and of its parent.
+OWN, ABOVE = _others("n.run", "c.slot"), _others("n.run_above", "n.slot")
+
+#: One step climbs two levels, which halves the rows on the move. Digests are hashed as text but
+#: carried as bytes, as a proof has many of them; it shrinks to its own digest at the root.
 CLIMB_SQL = f"""
-WITH RECURSIVE climb (id, leaf, copy, parent, slot, siblings, folded, subroot, root) AS (
-  SELECT id, leaf, copy, parent, slot, '', presented, subroot, leaf FROM {{leaves}}
+WITH RECURSIVE climb (id, leaf, copy, parent, slot, siblings, folded, subroot) AS (
+  SELECT id, leaf, copy, parent, slot, IF(parent IS NULL, unhex(sha2('', 256)), X''), presented, subroot
+  FROM {{leaves}}
   UNION ALL
-  SELECT c.id, c.leaf, c.copy, n.parent, n.slot,
-         concat(c.siblings,
-                left(n.run, c.slot * {DIGEST_CHARS}), substr(n.run, (c.slot + 1) * {DIGEST_CHARS} + 1)),
-         sha2(concat(left(n.run, c.slot * {DIGEST_CHARS}), c.folded,
-                     substr(n.run, (c.slot + 1) * {DIGEST_CHARS} + 1)), 256),
-         coalesce(c.subroot, n.subroot), n.hash
-  FROM climb c JOIN {{nodes}} n ON c.parent = n.node AND c.copy = n.copy
+  SELECT id, leaf, copy, parent, slot,
+         IF(parent IS NULL, unhex(sha2(lower(hex(siblings)), 256)), siblings),
+         CASE WHEN above_left IS NULL THEN once
+              ELSE unhex(sha2(lower(hex(concat(above_left, once, above_right))), 256)) END,
+         subroot
+  FROM (SELECT c.id, c.leaf, c.copy, n.next AS parent, n.next_slot AS slot,
+               concat(c.siblings, {OWN[0]}, {OWN[1]}, coalesce(concat({ABOVE[0]}, {ABOVE[1]}), X'')) AS siblings,
+               unhex(sha2(lower(hex(concat({OWN[0]}, c.folded, {OWN[1]}))), 256)) AS once,
+               {ABOVE[0]} AS above_left, {ABOVE[1]} AS above_right,
+               coalesce(c.subroot, n.subroot) AS subroot
+        FROM climb c JOIN {{nodes}} n ON c.copy = n.copy AND c.parent = n.node)
 )
-SELECT id, leaf, subroot, root, sha2(siblings, 256) AS proof_sha256, folded AS folded_root,
-       folded = root AS verified
+SELECT id, lower(hex(leaf)) AS leaf, lower(hex(subroot)) AS subroot, :root AS root,
+       lower(hex(siblings)) AS proof_sha256, lower(hex(folded)) AS folded_root,
+       lower(hex(folded)) = :root AS verified
 FROM climb WHERE parent IS NULL
 """
 
 
 class Manifest(NamedTuple):
-    """Leaves and inner nodes, both with their parent and their slot below it."""
+    """Leaves and inner nodes, both with their parent and their slot below it, and the root's digest."""
 
     leaves: DataFrame
     nodes: DataFrame
+    root: str | None
 
 
 def leaf_digest(*values: Column) -> Column:
@@ -143,32 +165,47 @@ def build_manifest(rows: DataFrame) -> Manifest:
         root = root.withColumns({"parent": F.col("up"), "slot": F.col("up_slot"), "subroot": F.col("hash")})
         return inner.unionByName(root.select(*inner.columns))
 
-    node = ["node", "parent", "slot", "run", "hash", "subroot", "first", "last"]
+    node = ["node", "parent", "slot", F.unhex("run").alias("run"), F.unhex("subroot").alias("subroot"), "first", "last"]
     inner = [linked(level).select(*node) for level in levels[1:]]
     inner += [level.withColumn("subroot", F.lit(None).cast("string")).select(*node) for level in top[1:]]
     copy = lambda place: F.floor(F.col(place) / COPY_LEAVES)
-    nothing = rows.sparkSession.createDataFrame([], "node string, parent string, slot int, run string, hash string, subroot string, copy long")
-    copied = [n.withColumn("copy", F.explode(F.sequence(copy("first"), copy("last")))).drop("first", "last") for n in inner]
     spark, folder = rows.sparkSession, work_dir(rows.sparkSession, "manifest")
-    leaf = ["id", "leaf", "presented", copy("place").alias("copy"), "parent", "slot", "subroot"]
+    schema = "node string, parent string, slot int, run binary, subroot binary, first long, last long"
+    reduce(DataFrame.unionByName, inner, spark.createDataFrame([], schema)).write.parquet(f"{folder}/inner")
+    stored = spark.read.parquet(f"{folder}/inner")
+    above = stored.select(
+        F.col("node").alias("parent"),
+        F.col("run").alias("run_above"),
+        F.col("parent").alias("next"),
+        F.col("slot").alias("next_slot"),
+        F.col("subroot").alias("subroot_above"),
+    )
+    copies = F.explode(F.sequence(copy("first"), copy("last"))).alias("copy")
+    nodes = stored.join(above, "parent", "left").withColumn("subroot", F.coalesce("subroot", "subroot_above"))
+    nodes.select("node", "slot", "run", "run_above", "next", "next_slot", "subroot", copies).write.parquet(f"{folder}/nodes")
+    as_bytes = [F.unhex(c).alias(c) for c in ("leaf", "presented", "subroot")]
+    leaf = ["id", *as_bytes, copy("place").alias("copy"), "parent", "slot"]
+    root = top[-1].where("size = 1").select("hash").first()
     linked(levels[0]).select(*leaf).write.parquet(f"{folder}/leaves")
-    reduce(DataFrame.unionByName, copied, nothing).write.parquet(f"{folder}/nodes")
-    return Manifest(spark.read.parquet(f"{folder}/leaves"), spark.read.parquet(f"{folder}/nodes"))
+    return Manifest(spark.read.parquet(f"{folder}/leaves"), spark.read.parquet(f"{folder}/nodes"), root and root[0])
 
 
 def verify(manifest: Manifest) -> DataFrame:
     """Climb from every leaf to the root: id, leaf, subroot (its source's root), root, proof_sha256
     (digest of all siblings on the way), folded_root and verified, one row per leaf.
 
-    The result is stored, as the recursion has to run without Spark's usual limit of rows.
+    The result is stored, as the settings of the recursion hold for this query only.
     """
-    spark = manifest.leaves.sparkSession
-    folder, limit = work_dir(spark, "verified"), spark.conf.get(ROW_LIMIT)
-    spark.conf.set(ROW_LIMIT, "-1")
+    spark, folder = manifest.leaves.sparkSession, work_dir(manifest.leaves.sparkSession, "verified")
+    before = {name: spark.conf.get(name) for name in CLIMB_SETTINGS}
     try:
-        spark.sql(CLIMB_SQL, leaves=manifest.leaves, nodes=manifest.nodes).write.parquet(folder)
+        for name, value in CLIMB_SETTINGS.items():
+            spark.conf.set(name, value)
+        climbed = spark.sql(CLIMB_SQL, {"root": manifest.root}, leaves=manifest.leaves, nodes=manifest.nodes)
+        climbed.write.parquet(folder)
     finally:
-        spark.conf.set(ROW_LIMIT, limit)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     return spark.read.parquet(folder)
 
 
