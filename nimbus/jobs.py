@@ -26,7 +26,7 @@ from nimbus.operators import (
     sketches,
 )
 from nimbus.session import prepare
-from nimbus.sources.tables import read_cities, read_responses, read_run_log
+from nimbus.sources.tables import read_cities, read_polls, read_responses, read_run_log
 
 DEFAULT_CALENDAR = observations.DEFAULT_CALENDAR
 
@@ -519,6 +519,42 @@ def resume_silver_load(spark: SparkSession, tables_dir: str, after=None) -> Data
     return loads.incremental_silver(wh, after)
 
 
+def middle_load_time(landed: DataFrame):
+    """Of the distinct load times in order, the one in the middle (the earlier of two)."""
+    loads_ = landed.select(F.unix_micros("created_on").alias("t")).distinct()
+    middle = loads_.agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY t)").cast("long").alias("t"))
+    return middle.select(F.timestamp_micros("t")).first()[0]
+
+
+def incremental_warehouse_run(spark: SparkSession, tables_dir: str, cutoff=None) -> DataFrame:
+    """Load the responses up to `cutoff` (default: the middle load time), then all of them, then all
+    of them again; returns what each run wrote and left per table."""
+    from nimbus.plans.changes import load_new_responses
+
+    wh, landed = _warehouse(spark), _responses(spark, tables_dir)
+    cutoff = cutoff or middle_load_time(landed)
+    runs = [
+        load_new_responses(wh, rows).select(F.lit(run).alias("run"), "table_name", "rows_written", "row_count")
+        for run, rows in enumerate((landed.where(F.col("created_on") <= F.lit(cutoff)), landed, landed), 1)
+    ]
+    return runs[0].unionByName(runs[1]).unionByName(runs[2])
+
+
+def withdraw_loads(spark: SparkSession, tables_dir: str, load_ids=None) -> DataFrame:
+    """Build the warehouse from the hourly polls, then back out loads (default: those of the latest
+    day); returns the city-days that they had rows for, before and after."""
+    from nimbus.plans import changes
+
+    prepare(spark)
+    wh, landed = _warehouse(spark), read_polls(spark, tables_dir)
+    changes.load_new_responses(wh, landed)
+    if load_ids is None:
+        days = landed.select("load_run_id", F.to_date("created_on").alias("day")).distinct()
+        last = days.agg(F.max("day")).first()[0]
+        load_ids = [r[0] for r in days.where(F.col("day") == F.lit(last)).collect()]
+    return changes.withdraw_loads(wh, load_ids)
+
+
 # Streaming jobs ---------------------------------------------------------------------
 
 

@@ -9,6 +9,7 @@ the namespaces are the plain `default`, `dim` and `fact`.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,6 +121,15 @@ class Warehouse:
         else:
             self.append(table, df, partition_by=partition_by)
 
+    def drop_partitions(self, table: str, column: str, values: Iterable[str]) -> None:
+        """Drop the partitions of these values with their rows; values without one are ignored."""
+        held = {r[0] for r in self.table(table).select(column).distinct().collect()}
+        quoted = lambda value: "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        specs = [f"PARTITION (`{column}` = {quoted(value)})" for value in sorted(held & set(values))]
+        if specs:
+            self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS {', '.join(specs)}")
+            self.spark.catalog.refreshTable(self.name(table))
+
     def insert_by_position(self, table: str, df: DataFrame) -> None:
         """INSERT INTO by column position, as into a table created from fixed DDL."""
         df.write.insertInto(self.name(table))

@@ -17,6 +17,11 @@ def read_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(RESPONSES_SCHEMA).parquet(table_path(tables_dir, "weather_responses"))
 
 
+def read_polls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Responses of the hourly polls, shaped like `read_responses`."""
+    return spark.read.schema(RESPONSES_SCHEMA).parquet(table_path(tables_dir, "hourly_polls"))
+
+
 def read_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The city key list, ids as listed (text)."""
     return spark.read.schema(CITIES_SCHEMA).parquet(table_path(tables_dir, "cities"))
