@@ -94,7 +94,7 @@ class ItemIndex:
     def __init__(self, items: list[tuple[int, str]]):
         coded = [(item, FOLDED[np.frombuffer(text.encode(), np.uint8)]) for item, text in items]
         coded = [(item, letters[letters > 0]) for item, letters in coded]
-        coded = [(item, letters) for item, letters in coded if len(letters) >= MIN_PASSAGE]
+        coded = [(item, letters) for item, letters in coded if len(letters) >= Q]
         self.items = np.array([item for item, _ in coded], np.int64)
         self.starts = np.cumsum([0, *(len(letters) for _, letters in coded)])
         self.letters = np.concatenate([np.empty(0, np.uint8), *(letters for _, letters in coded)])
@@ -163,7 +163,8 @@ class ItemIndex:
         )
         # A short item counts as a whole with more edits than a passage of its length.
         total, items = whole_before[0] + whole_after[0], np.diff(self.starts)[item]
-        whole = (total <= EDITS) & (items < EDITS * EDIT_SPACING)
+        allowed = np.where(items < MIN_PASSAGE, items // EDIT_SPACING, EDITS)
+        whole = (total <= allowed) & (items < EDITS * EDIT_SPACING)
         found = np.where(
             whole, np.stack([text - whole_before[1], text + size + whole_after[1], items, total]), found
         )
@@ -197,7 +198,8 @@ def find_leaks(
     one edit per EDIT_SPACING of them; a passage ends after EDITS edits, and the next one goes
     on. An item of fewer than EDITS * EDIT_SPACING letters also counts as a whole within EDITS
     edits, if Q letters in a row are left. Letters outside ASCII count as their UTF-8 bytes.
-    Items with fewer than MIN_PASSAGE letters are ignored, as are NULLs. Repeated rows of an id
+    An item below MIN_PASSAGE letters counts as a whole only, with one edit per EDIT_SPACING of them;
+    one below Q letters is no passage, and NULLs are ignored. Repeated rows of an id
     count as one; empty tables give an empty result.
     """
     kind = documents.schema[id_column].dataType.simpleString()

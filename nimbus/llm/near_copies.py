@@ -309,6 +309,15 @@ def _family_links(likeness: Likeness):
     return stream
 
 
+def contract(edges: DataFrame) -> DataFrame:
+    """Edges (id, first), first being the smaller, with the same components but hardly more than one
+    for each id: an id and its other neighbours are all tied to its smallest neighbour."""
+    least = F.min("first").over(Window.partitionBy("id"))
+    tied = edges.select("id", "first", least.alias("least")).checkpoint()
+    others = tied.where("first > least").select(F.col("first").alias("id"), F.col("least").alias("first"))
+    return tied.select("id", F.col("least").alias("first")).distinct().unionByName(others.distinct())
+
+
 def near_copies(
     documents: DataFrame,
     likeness: Likeness = Likeness(5, 80),
@@ -339,16 +348,14 @@ def near_copies(
     keys = (
         signed.where(F.size("pieces") > 0)
         .join(members.select("member"), F.col("id") == F.col("member"), "left_semi")
-        .select("id", "n_shingles", F.explode("pieces").alias("piece"))
+        .select("id", F.explode("pieces").alias("piece"))
     )
     edges = (
         keys.withColumn("first", F.min("id").over(Window.partitionBy("piece")))
         .where("id > first")
-        .select("id", "first", "n_shingles")
-        .distinct()
-        .checkpoint()
+        .select("id", "first")
     )
-    families = connected_components(spark, edges, "id", "first").select(
+    families = connected_components(spark, contract(edges), "id", "first").select(
         F.col("v").alias("id"), F.col("label").alias("family")
     )
     sized = families.join(signed.select("id", "n_shingles"), "id")

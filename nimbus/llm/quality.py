@@ -92,7 +92,7 @@ def _repeated_words(windows: Column) -> Column:
 
 
 def measure_quality(
-    documents: DataFrame, id_column: str = "doc_id", text_column: str = "text"
+    documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", with_document: bool = False
 ) -> DataFrame:
     """Measures and verdict per document.
 
@@ -100,14 +100,19 @@ def measure_quality(
     base_failed, kept, and the ratios the rules judge. Only the id and the text are read, so
     other columns may have any name. A NULL, empty or blank text has no words, fails the
     base rules and is not kept; a repeated row is judged like any other; an empty table gives
-    an empty result. Two windows are equal when their 64-bit hashes are.
+    an empty result. Two windows are equal when their 64-bit hashes are. `with_document` adds the
+    judged row as the struct `document`, to filter rows by their own verdict without a join.
     """
+    document = [F.struct("*").alias("document")] if with_document else []
+    carried = ["document"] if with_document else []
     hashed = documents.select(
         F.col(id_column).alias("id"),
         F.coalesce(F.col(text_column), F.lit("")).alias("text"),
         words_of(F.col(text_column)).alias("words"),
+        *document,
     ).select(
         "id",
+        *carried,
         F.length("text").alias("n_chars"),
         F.regexp_replace("text", "[^#*$%&|<>!]+", "").alias("marks"),
         F.filter(F.split("text", "\n", -1), lambda x: x.rlike(f"[^{BLANK_CLASS}]")).alias("lines"),
@@ -118,6 +123,7 @@ def measure_quality(
     )
     counted = hashed.select(
         "id",
+        *carried,
         "n_words",
         "word_chars",
         F.length(F.translate("marks", "!", "")).cast("long").alias("n_symbols"),
@@ -155,6 +161,7 @@ def measure_quality(
         base_failed.alias("base_failed"),
         (~base_failed & compile_rules(RULES, measures)).alias("kept"),
         *[value.alias(name) for name, value in measures.items()],
+        *carried,
     )
 
 
