@@ -19,9 +19,10 @@ from nimbus.session import work_dir
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that the quality rules reject."""
-    kept = measure_quality(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Drop documents that the quality rules reject, each row by its own text."""
+    judged = measure_quality(docs, with_document=True)
+    # Spark would move a filter below the measures and compute them again for each of its terms.
+    return judged.select(F.explode(F.when(F.col("kept"), F.array("document")))).select("col.*")
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
