@@ -23,6 +23,9 @@ FANOUT = 16
 
 DIGEST_BYTES = 32
 
+#: A step of the climb covers two levels to the power of this.
+DOUBLINGS = 2
+
 #: A node has one copy for so many leaves below it, so that no climb sends them all to one task.
 COPY_LEAVES = 256
 
@@ -36,32 +39,26 @@ CLIMB_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
 }
 
-def _others(run: str, slot: str) -> tuple[str, str]:
-    """The digests before and after a slot of a run."""
-    return f"substring({run}, 1, {slot} * {DIGEST_BYTES})", f"substring({run}, ({slot} + 1) * {DIGEST_BYTES} + 1)"
-
-
-#: The siblings of a climbing row and of its parent.
-OWN, ABOVE = _others("n.run", "c.slot"), _others("n.run_above", "n.slot")
+#: The digests before and after a climbing row on each level of a step.
+SIBLINGS = f"""zip_with(n.runs, concat(array(c.slot), n.slots), (run, slot) -> struct(
+  substring(run, 1, slot * {DIGEST_BYTES}) AS before, substring(run, (slot + 1) * {DIGEST_BYTES} + 1) AS after))"""
 
-#: One step climbs two levels, which halves the rows on the move. Digests are hashed as text but
-#: carried as bytes, as a proof has many of them; it shrinks to its own digest at the root.
+#: One step climbs several levels, as Spark moves all climbing rows after each. Digests are hashed as
+#: text but carried as bytes; a proof shrinks to its own digest at the root.
 CLIMB_SQL = f"""
 WITH RECURSIVE climb (id, leaf, copy, parent, slot, siblings, folded, subroot) AS (
   SELECT id, leaf, copy, parent, slot, IF(parent IS NULL, unhex(sha2('', 256)), X''), presented, subroot
   FROM {{leaves}}
   UNION ALL
   SELECT id, leaf, copy, parent, slot,
-         IF(parent IS NULL, unhex(sha2(lower(hex(siblings)), 256)), siblings),
-         CASE WHEN above_left IS NULL THEN once
-              ELSE unhex(sha2(lower(hex(concat(above_left, once, above_right))), 256)) END,
+         IF(parent IS NULL, unhex(sha2(lower(hex(proof)), 256)), proof),
+         aggregate(levels, folded,
+                   (digest, l) -> unhex(sha2(lower(hex(concat(l.before, digest, l.after))), 256))),
          subroot
-  FROM (SELECT c.id, c.leaf, c.copy, n.next AS parent, n.next_slot AS slot,
-               concat(c.siblings, {OWN[0]}, {OWN[1]}, coalesce(concat({ABOVE[0]}, {ABOVE[1]}), X'')) AS siblings,
-               unhex(sha2(lower(hex(concat({OWN[0]}, c.folded, {OWN[1]}))), 256)) AS once,
-               {ABOVE[0]} AS above_left, {ABOVE[1]} AS above_right,
-               coalesce(c.subroot, n.subroot) AS subroot
-        FROM climb c JOIN {{nodes}} n ON c.copy = n.copy AND c.parent = n.node)
+  FROM (SELECT *, aggregate(levels, siblings, (so_far, l) -> concat(so_far, l.before, l.after)) AS proof
+        FROM (SELECT c.id, c.leaf, c.copy, n.next AS parent, n.next_slot AS slot, c.siblings, c.folded,
+                     {SIBLINGS} AS levels, coalesce(c.subroot, n.subroot) AS subroot
+              FROM climb c JOIN {{nodes}} n ON c.copy = n.copy AND c.parent = n.node))
 )
 SELECT id, lower(hex(leaf)) AS leaf, lower(hex(subroot)) AS subroot, :root AS root,
        lower(hex(siblings)) AS proof_sha256, lower(hex(folded)) AS folded_root,
@@ -131,6 +128,21 @@ def _depth(leaves: DataFrame) -> int:
     return depth
 
 
+def _twice(steps: DataFrame) -> DataFrame:
+    """Steps as long as two: each node's own, and the one from where that ends."""
+    above = steps.select(F.col("node").alias("next"), *[F.col(c).alias(f"above_{c}") for c in steps.columns[1:]])
+    return steps.join(above, "next", "left").select(
+        "node",
+        F.coalesce("subroot", "above_subroot").alias("subroot"),
+        "first",
+        "last",
+        F.coalesce(F.concat("runs", "above_runs"), "runs").alias("runs"),
+        F.coalesce(F.concat("slots", F.array("next_slot"), "above_slots"), "slots").alias("slots"),
+        F.col("above_next").alias("next"),
+        F.col("above_next_slot").alias("next_slot"),
+    )
+
+
 def build_manifest(rows: DataFrame) -> Manifest:
     """The trees over rows of (id, source, leaf, presented): `leaf` is the digest on record and
     `presented` the one to verify.
@@ -172,17 +184,14 @@ def build_manifest(rows: DataFrame) -> Manifest:
     spark, folder = rows.sparkSession, work_dir(rows.sparkSession, "manifest")
     schema = "node string, parent string, slot int, run binary, subroot binary, first long, last long"
     reduce(DataFrame.unionByName, inner, spark.createDataFrame([], schema)).write.parquet(f"{folder}/inner")
-    stored = spark.read.parquet(f"{folder}/inner")
-    above = stored.select(
-        F.col("node").alias("parent"),
-        F.col("run").alias("run_above"),
-        F.col("parent").alias("next"),
-        F.col("slot").alias("next_slot"),
-        F.col("subroot").alias("subroot_above"),
+    steps = spark.read.parquet(f"{folder}/inner").select(
+        *["node", "subroot", "first", "last", F.array("run").alias("runs"), F.array().cast("array<int>").alias("slots")],
+        *[F.col("parent").alias("next"), F.col("slot").alias("next_slot")],
     )
+    for _ in range(DOUBLINGS):
+        steps = _twice(steps)
     copies = F.explode(F.sequence(copy("first"), copy("last"))).alias("copy")
-    nodes = stored.join(above, "parent", "left").withColumn("subroot", F.coalesce("subroot", "subroot_above"))
-    nodes.select("node", "slot", "run", "run_above", "next", "next_slot", "subroot", copies).write.parquet(f"{folder}/nodes")
+    steps.select("node", "subroot", "runs", "slots", "next", "next_slot", copies).write.parquet(f"{folder}/nodes")
     as_bytes = [F.unhex(c).alias(c) for c in ("leaf", "presented", "subroot")]
     leaf = ["id", *as_bytes, copy("place").alias("copy"), "parent", "slot"]
     root = top[-1].where("size = 1").select("hash").first()
