@@ -34,7 +34,9 @@ def parse_document(body: Column | str) -> Column:
     listed = F.from_json(
         F.concat(F.lit("["), body, F.lit("]")), ArrayType(WEATHER_DOCUMENT_SCHEMA), _JSON_OPTIONS
     )
-    return F.when(F.size(listed) == 1, F.get(listed, 0))
+    # Bound to a lambda variable, so that Spark decodes once for the test and the result.
+    only = F.transform(F.array(listed), lambda found: F.when(F.size(found) == 1, F.get(found, 0)))
+    return F.get(only, 0)
 
 
 def is_complete_object(body: Column | str) -> Column:

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nimbus.operators import (
+    city_audit,
     climate,
+    continuity,
     dimensions,
     facts,
     forecast as fc,
@@ -289,6 +291,44 @@ def canonical_city_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.canonical_city_ids(spark, city_id_redirects(spark, tables_dir))
 
 
+def city_list_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return city_audit.city_list_audit(read_cities(spark, tables_dir), _responses(spark, tables_dir))
+
+
+# Hourly polls -----------------------------------------------------------------------
+
+
+def _polls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return read_polls(spark, tables_dir)
+
+
+def load_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return continuity.load_freshness(_polls(spark, tables_dir))
+
+
+def complete_hourly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = responses.silver_rows(_polls(spark, tables_dir))
+    return continuity.complete_hourly_series(facts.fact_hourly(rows, job_stamp()))
+
+
+def forecast_backtest_default_cutoff(spark: SparkSession, tables_dir: str, cutoff=None) -> DataFrame:
+    """Forecast the polled cities from the loads up to `cutoff` (default: the middle load time) and
+    compare with what was observed later."""
+    polls, stamp = _polls(spark, tables_dir), job_stamp()
+    cutoff, rows = cutoff or middle_load_time(polls), responses.silver_rows(polls)
+    known = facts.fact_hourly(rows.where(F.col("created_on") <= F.lit(cutoff)), stamp)
+    return fc.forecast_backtest(fc.forecast(known), facts.fact_hourly(rows, stamp))
+
+
+def hourly_fact_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all versions of the hourly fact of the polled cities as a table and return its rows."""
+    wh, table = _warehouse(spark), "fact.hourly_weather_history"
+    history = continuity.hourly_fact_history(responses.silver_rows(_polls(spark, tables_dir)))
+    wh.append(table, history, partition_by="date_key_id")
+    return wh.table(table).select(*history.columns)
+
+
 # Run log ----------------------------------------------------------------------------
 
 
@@ -582,6 +622,17 @@ def stream_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _stream_job(spark, tables_dir, sj.stream_silver)
 
 
+def stream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the silver stream and return what it set aside."""
+    from nimbus.streaming import jobs as sj
+
+    def run(wh, source: str, checkpoint: str) -> DataFrame:
+        sj.stream_silver(wh, source, checkpoint)
+        return sj.stream_quarantine(wh)
+
+    return _stream_job(spark, tables_dir, run)
+
+
 def stream_hourly_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     from nimbus.streaming import jobs as sj
 
