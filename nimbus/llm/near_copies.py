@@ -32,7 +32,7 @@ SLICE_BYTES = 2_000_000
 
 #: Shingles of one family that a task holds at most, twice; a larger family is cut into parts
 #: and each pair of parts is a task of its own.
-PART_SHINGLES = 10_000_000
+PART_SHINGLES = 5_000_000
 
 LEAF, FANOUT = 32, 8
 
