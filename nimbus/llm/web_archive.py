@@ -64,13 +64,15 @@ def derive_records(responses: DataFrame) -> DataFrame:
     records. Rows with a NULL record_id give records that refer to nothing. Other columns are
     ignored.
     """
-    payload = F.regexp_replace(F.coalesce("payload", F.lit("")), r"\A((?:[^\r\n]+\r?\n)+)\r?\n", "$1\u0000")
+    payload = F.coalesce("payload", F.lit(""))
+    # The first empty line ends the headers, unless the payload begins with one.
+    halves = F.when(payload.rlike(r"\A[^\r\n]"), F.split(payload, r"\r?\n\r?\n", 2)).otherwise(F.array(payload))
     parts = responses.select(
         F.coalesce("record_id", F.lit("")).alias("source"),
         F.col("record_id").alias("refers_to"),
         "target_uri",
         "date",
-        F.split(payload, "\u0000", 2).alias("parts"),
+        halves.alias("parts"),
     ).select(
         "*",
         F.when(F.size("parts") == 2, F.col("parts")[0]).otherwise("").alias("head"),

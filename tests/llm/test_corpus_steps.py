@@ -168,6 +168,16 @@ def test_archive_records_refer_to_their_response(spark):
     assert (text.refers_to, text.content, text.source_headers) == ("<urn:a>", "One & two\nthree", {"server": "s"})
 
 
+def test_payloads_without_headers(spark):
+    lines = "a line: of text\n" * 100_000
+    payloads = [lines, "\n\n" + "text", "HTTP/1.1 200 OK\nA: b\n\r\n" + lines, "HTTP/1.1 204 No Content\r\n\r\n"]
+    rows = [(str(k), "http://a/", "2024", payload) for k, payload in enumerate(payloads)]
+    responses = spark.createDataFrame(rows, "record_id string, target_uri string, date string, payload string")
+    records = [r for r in web_archive.derive_records(responses).collect() if r.record_type == "conversion"]
+    found = {r.refers_to: (r.source_headers, r.content.count("text")) for r in records}
+    assert found == {"0": ({}, 100_000), "1": ({}, 1), "2": ({"a": "b"}, 100_000), "3": ({}, 0)}
+
+
 def test_plain_text_decodes_all_character_references(spark):
     page = "<p>&copy; 2024 &middot; caf&eacute;&nbsp;&#8217;s &#x2014; &amp;lt; &lt;b&gt;</p><p>a &amp; b</p>"
     pages = spark.createDataFrame([(page,), (None,)], "html string")
