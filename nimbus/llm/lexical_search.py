@@ -17,6 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -131,13 +132,18 @@ def _scan(shared, n_terms: int):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = shared.value
         for batch in batches:
-            lengths = np.diff(np.frombuffer(batch.column(1).buffers()[1], np.int32)[batch.column(1).offset :][: len(batch) + 1])
+            lengths = pc.binary_length(batch.column(1)).to_numpy().astype(np.int64)
             for at, to in _slices(lengths, SLICE_BYTES):
                 texts = batch.column(1).slice(at, to - at).cast(pa.binary()).to_pylist()
                 sizes, rows, terms, counts = count_terms(texts, automaton, n_terms)
                 starts = np.searchsorted(rows, np.arange(len(texts) + 1))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(at, to - at), pa.array(sizes, pa.int64()), _lists(starts, terms), _lists(starts, counts)],
+                    [
+                        batch.column(0).slice(at, to - at),
+                        pa.array(sizes, pa.int64()),
+                        _lists(starts, terms),
+                        _lists(starts, counts),
+                    ],
                     ["id", "n", "terms", "counts"],
                 )
 

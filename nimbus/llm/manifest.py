@@ -165,7 +165,8 @@ def build_manifest(rows: DataFrame) -> Manifest:
     over_sources = number_rows(
         roots.select("tree", "hash", "first", "last", F.lit("top").alias("all")), "all", ("first",)
     )
-    top = _build(over_sources.withColumnRenamed("tree", "source_tree").withColumn("tree", F.lit("top")), _depth(over_sources))
+    top_leaves = over_sources.withColumnRenamed("tree", "source_tree").withColumn("tree", F.lit("top"))
+    top = _build(top_leaves, _depth(over_sources))
     links = top[0].select(
         F.col("source_tree").alias("tree"), F.col("parent").alias("up"), F.col("slot").alias("up_slot")
     )
