@@ -8,7 +8,8 @@ The search tree has its upper levels in Spark and its lower ones in the tasks:
    form a family, and no link leaves its family.
 3. A family's members go into a signature tree: a node holds the union of its members' token
    bitmaps and their range of sizes. Pairs of nodes are walked down together and dropped once
-   their largest possible overlap is too small; the pairs left are compared exactly.
+   they share no piece or their largest possible overlap is too small; the pairs left are
+   compared exactly.
 
 Links already implied by others are not compared again, so a group of thousands of near copies
 costs about one comparison per member.
@@ -17,6 +18,8 @@ costs about one comparison per member.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
+from math import log
 from typing import NamedTuple
 
 import numpy as np
@@ -30,11 +33,15 @@ from nimbus.session import work_dir
 
 SLICE_BYTES = 2_000_000
 
-#: Shingles of one family that a task holds at most, twice; a larger family is cut into parts
-#: and each pair of parts is a task of its own.
+#: Shingles of one size band of a family that a task holds at most, twice; a larger band is cut
+#: into parts and each pair of parts is a task of its own.
 PART_SHINGLES = 5_000_000
 
+#: Width of a size band, in steps from a size to that of its largest possible partner.
+BAND_WIDTH = 3
+
 LEAF, FANOUT = 32, 8
+MATRIX = 12_000  # nodes of a level whose pairs are looked up in a matrix
 
 
 class Likeness(NamedTuple):
@@ -196,7 +203,8 @@ def _signatures(likeness: Likeness):
 
 
 class SignatureTree:
-    """Members of a family in order of size, under nodes of OR-combined bitmaps."""
+    """Members of a family in order of their least shingle hash, which near copies mostly share,
+    under nodes of OR-combined bitmaps."""
 
     def __init__(self, sets: list[np.ndarray], percent: int):
         self.sets, self.percent = sets, percent
@@ -212,6 +220,7 @@ class SignatureTree:
         # Shingles beyond one for each bit: so many more may hide behind shared bits.
         self.hidden = self.sizes - np.bitwise_count(self.maps).sum(1, dtype=np.int64)
         self.labels = np.arange(len(sets))
+        self.groups = [[k] for k in range(len(sets))]
         spans = [(a, min(a + LEAF, len(sets))) for a in range(0, len(sets), LEAF)]
         self.levels = [spans]
         while len(spans) > 1:
@@ -221,20 +230,56 @@ class SignatureTree:
             [
                 (
                     np.bitwise_or.reduce(self.maps[a:b]),
-                    self.sizes[a],
-                    self.sizes[b - 1],
+                    self.sizes[a:b].min(),
+                    self.sizes[a:b].max(),
                     self.hidden[a:b].max(),
                 )
                 for a, b in level
             ]
             for level in self.levels
         ]
+        self.touching = self._touching()
+
+    def _touching(self) -> dict[int, np.ndarray]:
+        """By level, which pairs of nodes have a piece in common; no others hold partners. Level -1
+        has the members. Levels of more than MATRIX nodes are left out."""
+        counts = [len(self.sets), *map(len, self.levels)]
+        lowest = next(k for k, count in enumerate(counts, -1) if count <= MATRIX)
+        width = 1 if lowest < 0 else LEAF * FANOUT**lowest
+        pieces = Pieces(self.percent)
+        keys = [pieces.keys(s) for s in self.sets]
+        nodes = np.repeat(np.arange(len(keys)) // width, [len(k) for k in keys])
+        keys = np.concatenate(keys)
+        order = np.argsort(keys, kind="stable")
+        keys, nodes = keys[order], nodes[order]
+        distinct = np.append(True, (np.diff(keys) != 0) | (np.diff(nodes) != 0))[: len(keys)]
+        keys, nodes = keys[distinct], nodes[distinct]
+        touching = np.eye(counts[lowest + 1], dtype=bool)
+        if len(keys):
+            # Pieces of one passage lie in the same nodes; one of them will do.
+            firsts = np.flatnonzero(np.append(True, np.diff(keys) != 0))
+            sizes = np.diff(firsts, append=len(keys))
+            _, chosen = np.unique(np.add.reduceat(_mix(nodes.astype(np.uint64) + U(1)), firsts), return_index=True)
+            kept = np.repeat(np.isin(np.arange(len(firsts)), chosen), sizes)
+            keys, nodes = keys[kept], nodes[kept]
+            at, ahead = np.arange(len(keys)), 1
+            while len(at := at[at + ahead < len(keys)]) and len(at := at[keys[at] == keys[at + ahead]]):
+                touching[nodes[at], nodes[at + ahead]] = True
+                ahead += 1
+        found = {lowest: touching}
+        for level in range(lowest + 1, len(self.levels)):
+            groups = np.arange(0, len(touching), FANOUT if level else LEAF)
+            touching = np.logical_or.reduceat(np.logical_or.reduceat(touching, groups, 0), groups, 1)
+            found[level] = touching
+        return found
 
     def _needed(self, s, t):
         """The least intersection of partners with s and t shingles."""
         return -(-self.percent * (s + t) // (100 + self.percent))
 
     def _may_link(self, level: int, i: int, j: int) -> bool:
+        if level in self.touching and not self.touching[level][i, j]:
+            return False
         (a, b), (c, d) = self.levels[level][i], self.levels[level][j]
         (map_a, low_a, high_a, hidden_a), (map_b, low_b, high_b, hidden_b) = (
             self.nodes[level][i],
@@ -249,14 +294,27 @@ class SignatureTree:
 
     def _compare(self, i: int, j: int) -> None:
         (a, b), (c, d) = self.levels[0][i], self.levels[0][j]
-        shared = np.bitwise_count(self.maps[a:b, None] & self.maps[None, c:d]).sum(2, dtype=np.int64)
-        overlap = shared + np.minimum(self.hidden[a:b, None], self.hidden[None, c:d])
-        likely = overlap >= self._needed(self.sizes[a:b, None], self.sizes[None, c:d])
-        for x, y in np.argwhere(likely) + (a, c):
-            if x < y and self.labels[x] != self.labels[y]:
-                both = len(np.intersect1d(self.sets[x], self.sets[y], assume_unique=True))
-                if both >= self._needed(self.sizes[x], self.sizes[y]):
-                    self.labels[self.labels == self.labels[y]] = self.labels[x]
+        s, t = self.sizes[a:b, None], self.sizes[None, c:d]
+        open_pairs = self.labels[a:b, None] != self.labels[None, c:d]
+        if -1 in self.touching:
+            open_pairs &= self.touching[-1][a:b, c:d]
+        x, y = (np.argwhere(open_pairs & (self.percent * np.maximum(s, t) <= 100 * np.minimum(s, t))) + (a, c)).T
+        x, y = x[x < y], y[x < y]
+        shared = np.bitwise_count(self.maps[x] & self.maps[y]).sum(1, dtype=np.int64)
+        needed = self._needed(self.sizes[x], self.sizes[y])
+        likely = shared + np.minimum(self.hidden[x], self.hidden[y]) >= needed
+        for x, y, least in zip(x[likely], y[likely], needed[likely], strict=True):
+            if self.labels[x] != self.labels[y]:
+                if len(np.intersect1d(self.sets[x], self.sets[y], assume_unique=True)) >= least:
+                    self._unite(self.labels[x], self.labels[y])
+
+    def _unite(self, one: int, other: int) -> None:
+        """Give the smaller group the label of the larger."""
+        if len(self.groups[one]) < len(self.groups[other]):
+            one, other = other, one
+        self.labels[self.groups[other]] = one
+        self.groups[one] += self.groups[other]
+        self.groups[other] = []
 
     def join(self) -> np.ndarray:
         """A label for each member, equal for members connected by links; found by dual
@@ -271,7 +329,7 @@ class SignatureTree:
                 continue
             below = lambda k: range(k * FANOUT, min((k + 1) * FANOUT, len(self.levels[level - 1])))
             children = [(level - 1, x, y) for x in below(i) for y in below(j) if x <= y]
-            pairs += sorted(children, key=lambda p: p[1] - p[2])  # nearest sizes are popped first
+            pairs += sorted(children, key=lambda p: p[1] - p[2])  # the nearest are popped first
         return self.labels
 
 
@@ -280,7 +338,7 @@ def _family_links(likeness: Likeness):
 
     def link(ids: list[int], sets: list[np.ndarray]) -> pa.RecordBatch:
         """Each connected member with the smallest id of its group."""
-        order = sorted(range(len(ids)), key=lambda k: len(sets[k]))
+        order = sorted(range(len(ids)), key=lambda k: sets[k][0])
         labels = SignatureTree([sets[k] for k in order], likeness.percent).join()
         members = np.array(ids)[order]
         least = np.full(len(ids), np.iinfo(np.int64).max)
@@ -318,6 +376,18 @@ def contract(edges: DataFrame) -> DataFrame:
     return tied.select("id", F.col("least").alias("first")).distinct().unionByName(others.distinct())
 
 
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Let Spark remove the shuffle files of each step once its result is written."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def near_copies(
     documents: DataFrame,
     likeness: Likeness = Likeness(5, 80),
@@ -333,6 +403,11 @@ def near_copies(
     integers; rows with a NULL id come back with a NULL component, and rows that repeat an id
     are each returned.
     """
+    with shuffles_removed(documents.sparkSession):
+        return _grouped(documents, likeness, id_column, text_column)
+
+
+def _grouped(documents: DataFrame, likeness: Likeness, id_column: str, text_column: str) -> DataFrame:
     spark = documents.sparkSession
     texts = documents.select(
         F.col(id_column).cast("long").alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text")
@@ -358,10 +433,16 @@ def near_copies(
     families = connected_components(spark, contract(edges), "id", "first").select(
         F.col("v").alias("id"), F.col("label").alias("family")
     )
-    sized = families.join(signed.select("id", "n_shingles"), "id")
-    parts = sized.groupBy("family").agg(F.ceil(F.sum("n_shingles") / PART_SHINGLES).alias("parts"))
+    # Partners are of similar size, so a family falls into bands of sizes. A member close below the
+    # next band may have partners there and joins it too.
+    reach = max(log(100 / likeness.percent), 0.01)
+    band = lambda ahead: F.floor(F.log("n_shingles") / (BAND_WIDTH * reach) + ahead)
+    families = families.join(signed.select("id", "n_shingles"), "id").withColumn(
+        "band", F.explode(F.sequence(band(0.0), band(1 / BAND_WIDTH + 1e-9)))
+    )
+    parts = families.groupBy("family", "band").agg(F.ceil(F.sum("n_shingles") / PART_SHINGLES).alias("parts"))
     own = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
-    # A member of a family in several parts meets each other part once.
+    # A member of a band in several parts meets each other part once.
     pairs = F.when(F.col("parts") == 1, F.array(F.struct(F.lit(0).alias("i"), F.lit(0).alias("j")))).otherwise(
         F.transform(
             F.array_remove(F.sequence(F.lit(0), F.col("parts").cast("int") - 1), F.col("own")),
@@ -369,10 +450,10 @@ def near_copies(
         )
     )
     placed = (
-        families.join(parts, "family")
+        families.join(parts, ["family", "band"])
         .withColumn("own", own)
-        .select("id", "family", F.explode(pairs).alias("pair"))
-        .select("id", "family", "pair.i", "pair.j")
+        .select("id", F.struct("family", "band").alias("family"), F.explode(pairs).alias("pair"))
+        .select("id", F.xxhash64("family").alias("family"), "pair.i", "pair.j")
     )
     links = (
         texts.join(placed, "id")

@@ -53,6 +53,30 @@ def test_short_texts_may_be_near_copies(spark):
     assert {r.doc_id: r.component_id for r in groups.collect()} == {4: 4, 7: 4, 9: 9}
 
 
+def test_large_families_are_cut_into_parts(spark, monkeypatch):
+    """Copies of several sizes that share a passage, so that all fall into one family."""
+    rng = random.Random(5)
+    passage = [f"p{k}" for k in range(40)]
+    rows = []
+    for group in range(12):
+        words = passage + [f"g{group}w{k}" for k in range(20 + 25 * group)]
+        for copy in range(6):
+            edited = [w if rng.random() > 0.02 else f"e{copy}" for w in words]
+            rows.append((len(rows), " ".join(edited[: len(edited) - copy])))
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    whole = {r.doc_id: r.component_id for r in near_copies.near_copies(documents).collect()}
+    monkeypatch.setattr(near_copies, "PART_SHINGLES", 500)
+    parts = {r.doc_id: r.component_id for r in near_copies.near_copies(documents).collect()}
+    sets = [{tuple(t.split()[k : k + 5]) for k in range(len(t.split()) - 4)} for _, t in rows]
+    expected = list(range(len(rows)))
+    for i, one in enumerate(sets):
+        for j, other in enumerate(sets[:i]):
+            if 100 * len(one & other) >= 80 * len(one | other):
+                low, high = sorted((expected[i], expected[j]))
+                expected = [low if label == high else label for label in expected]
+    assert whole == parts == dict(enumerate(expected))
+
+
 def test_leaks_survive_edits_but_not_unrelated_text(spark):
     item = " ".join(words(7, 40))
     changed = item.upper().replace(" ", ",  ", 5)[:60] + "x" + item[70:]
