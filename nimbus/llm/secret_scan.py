@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nimbus.llm.text import bind, read_table, spans_of
+from nimbus.llm.text import bind, in_blocks, read_table, spans_of
 
 ASSIGN = (
     r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -142,6 +142,27 @@ def _listed(spans: Column) -> Column:
     )
 
 
+def _bounded_blocks(spans: Column) -> Column:
+    """Spans in blocks, each with its least start and greatest end."""
+    return F.transform(
+        in_blocks(spans),
+        lambda block: F.struct(
+            F.array_min(F.transform(block, lambda s: s["start"])).alias("start"),
+            F.array_max(F.transform(block, lambda s: s["end"])).alias("end"),
+            block.alias("spans"),
+        ),
+    )
+
+
+def _clear_of(spans: Column, blocks: Column) -> Column:
+    """The spans that overlap none of the blocks' spans."""
+    overlap = lambda a, b: F.coalesce((a["start"] < b["end"]) & (b["start"] < a["end"]), F.lit(False))
+    return F.filter(
+        spans,
+        lambda r: ~F.exists(blocks, lambda b: overlap(b, r) & F.exists(b["spans"], lambda s: overlap(s, r))),
+    )
+
+
 def find_secrets(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Secret spans per document.
 
@@ -169,10 +190,7 @@ def find_secrets(documents: DataFrame, id_column: str = "doc_id", text_column: s
         _named(spans_of(text, HEX), 2, "hex").alias("hex"),
         F.when(text.rlike(TOKEN), _named(_random_tokens(text), 3, "random")).otherwise(nothing).alias("random"),
     ).select("id", F.concat("assign", "access", "hex").alias("base"), "random")
-    apart = F.filter(
-        "random",
-        lambda r: ~F.exists("base", lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"])),
-    )
+    apart = bind(_bounded_blocks(F.col("base")), lambda blocks: _clear_of(F.col("random"), blocks))
     return based.select(F.col("id").alias(id_column), "base", F.concat("base", apart).alias("spans"))
 
 
