@@ -1,9 +1,11 @@
 """Benchmark decontamination: find passages of benchmark items in documents, edited ones too.
 
 Texts compare by their letters and digits alone. A quote with at most one edit per
-EDIT_SPACING letters keeps at least Q letters in a row, wherever in the item it starts. So the
-runs that a document shares with an item are looked up by their q-grams, and each run grows to
-both sides until the edits are used up. Nearly all text drops out at the first look-up.
+EDIT_SPACING letters keeps a known number of its q-grams, and edits move the rest by a few places
+at most. So the q-grams that a document shares with an item are counted in overlapping bands of
+diagonals (place in the text less place in the item). Where a band reaches that number, its runs
+of shared letters are aligned to both sides until the edits are used up. Nearly all text drops
+out at the first look-up.
 
 The benchmark goes to the tasks in blocks of bounded size, each run against all documents.
 """
@@ -27,6 +29,12 @@ EDIT_SPACING = 20  # letters of a passage per edit
 MIN_PASSAGE = 40  # letters; shorter ones are common phrases
 BLOCK_CHARS = 4_000_000
 SLICE_BYTES = 4_000_000
+PAIRS = 1_000_000  # shared q-grams held at once; repetitive texts have far more
+
+#: Q-grams that the shortest passage with any number of edits still shares: each edit spoils Q.
+LEAST_SHARED = min(
+    max(MIN_PASSAGE, EDIT_SPACING * edits) - Q + 1 - Q * edits for edits in range(EDITS + 1)
+)
 
 #: Five-bit codes of bytes: letters without case, digits folded onto letters, all bytes of other
 #: scripts; 0 for blanks and punctuation, which do not count. Runs are compared exactly.
@@ -88,6 +96,34 @@ def _grow(
     return reach, whole
 
 
+def _joined(runs: np.ndarray) -> np.ndarray:
+    """Runs (place in the text, in the items, size) with those that continue each other as one."""
+    text, place, size = runs[:, np.lexsort([runs[0], runs[0] - runs[1]])]
+    breaks = (np.diff(text - place) != 0) | (text[1:] + Q - 1 != text[:-1] + size[:-1])
+    firsts = np.flatnonzero(np.append(True, breaks)[: len(text)])
+    lasts = np.append(firsts, len(text))[1:] - 1
+    return np.stack([text[firsts], place[firsts], text[lasts] + size[lasts] - text[firsts]])
+
+
+def _in_full_bands(pair: np.ndarray, diagonal: np.ndarray, grams: np.ndarray, needed: np.ndarray) -> np.ndarray:
+    """Which runs lie in a band with enough q-grams. A band is two neighbouring strips of
+    EDITS + 1 diagonals, so every passage fits into one; pair numbers the row and item."""
+    strip = diagonal // (EDITS + 1)
+    order = np.lexsort([strip, pair])
+    pair, strip = pair[order], strip[order]
+    firsts = np.flatnonzero(np.append(True, (np.diff(pair) != 0) | (np.diff(strip) != 0))[: len(pair)])
+    if not len(firsts):
+        return np.zeros(0, bool)
+    counts = np.add.reduceat(grams[order], firsts)
+    adjacent = (np.diff(pair[firsts]) == 0) & (np.diff(strip[firsts]) == 1)
+    above = np.append(np.where(adjacent, counts[1:], 0), 0)
+    below = np.append(0, np.where(adjacent, counts[:-1], 0))
+    best = np.repeat(counts + np.maximum(above, below), np.diff(firsts, append=len(pair)))
+    full = np.empty(len(order), bool)
+    full[order] = best >= needed[order]
+    return full
+
+
 class ItemIndex:
     """The q-grams of a block of benchmark items."""
 
@@ -116,17 +152,20 @@ class ItemIndex:
         high = np.searchsorted(self.values, grams[hits], side="right")
         inside = hits + Q <= ends[np.searchsorted(ends, hits, side="right")]
         counts = np.where(inside, high - low, 0)
-        text = np.repeat(hits, counts)
-        place = self.places[np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(len(text))]
-        same = np.ones(len(text), bool)
-        for k in range(Q):
-            same &= letters[text + k] == self.letters[place + k]
-        text, place = text[same], place[same]
-        order = np.lexsort([text, text - place])
-        text, place = text[order], place[order]
-        follows = (np.diff(text) == 1) & (np.diff(place) == 1)
-        firsts = np.flatnonzero(np.append(True, ~follows)[: len(text)])
-        return np.stack([text[firsts], place[firsts], np.diff(firsts, append=len(text)) + Q - 1])
+        total, at = np.cumsum(counts), 0
+        runs = [np.empty((3, 0), np.int64)]
+        while at < len(hits):
+            to = max(at + 1, int(np.searchsorted(total, total[at] - counts[at] + PAIRS, side="right")))
+            count = counts[at:to]
+            text = np.repeat(hits[at:to], count)
+            entry = np.repeat(low[at:to] - np.cumsum(count) + count, count) + np.arange(len(text))
+            place = self.places[entry]
+            same = np.ones(len(text), bool)
+            for k in range(Q):
+                same &= letters[text + k] == self.letters[place + k]
+            runs.append(_joined(np.stack([text[same], place[same], np.full(same.sum(), Q)])))
+            at = to
+        return _joined(np.concatenate(runs, axis=1))
 
     def search(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Row, item, first byte, end byte, letters and edits of each passage found in the rows
@@ -139,6 +178,10 @@ class ItemIndex:
         text, place, size = self._runs(codes[at], letters, bounds)
         row = np.searchsorted(bounds, text, side="right") - 1
         item = np.searchsorted(self.starts, place, side="right") - 1
+        # A short item also counts as a whole, with more edits; then one shared q-gram will do.
+        needed = np.where(np.diff(self.starts)[item] < EDITS * EDIT_SPACING, 1, LEAST_SHARED)
+        full = _in_full_bands(row * len(self.items) + item, text - place, size - Q + 1, needed)
+        text, place, size, row, item = (values[full] for values in (text, place, size, row, item))
         before, whole_before = _grow(
             self.letters, place - 1, place - self.starts[item], letters, text - 1, text - bounds[row], -1
         )

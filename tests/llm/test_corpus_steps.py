@@ -100,6 +100,30 @@ def test_leaks_start_anywhere_in_an_item(spark):
     assert all(rows[k][1][r.start : r.end] == quotes[k] for k, r in found.items())
 
 
+def test_repetitive_text_shares_few_runs_at_a_time(monkeypatch):
+    """Blocks of shared q-grams leave the runs as they are."""
+    index = leaks.ItemIndex([(1, "0" * 120), (2, "ab" * 70)])
+    data = np.frombuffer(b"0" * 300 + b"ab" * 100 + b"nothing shared here at all", np.uint8)
+    starts = np.array([0, 300, 500, len(data)])
+    whole = index.search(data, starts)
+    monkeypatch.setattr(leaks, "PAIRS", 50)
+    assert sorted(index.search(data, starts).T.tolist()) == sorted(whole.T.tolist())
+    assert {(row, item) for row, item in whole[:2].T.tolist()} == {(0, 1), (1, 2)}
+    assert whole[4].max() == 140
+
+
+def test_leaks_need_enough_shared_letters_in_a_band():
+    """A passage within the edit budget is found; scattered runs of an item are not."""
+    draw = random.Random(8)
+    item = "".join(draw.choice("abcdefghijklmnop") for _ in range(400))
+    quote = item[100:130] + "zz" + item[132:160]  # two edits in 60 letters
+    pieces = "".join(item[k : k + 13] + "zyx" * 9 for k in range(0, 400, 80))
+    data = np.frombuffer((quote + pieces).encode(), np.uint8)
+    found = leaks.ItemIndex([(5, item)]).search(data, np.array([0, len(quote), len(data)]))
+    assert set(found[0].tolist()) == {0}
+    assert found[4].max() == 60 and found[5].min() == 2
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(k, "w " * (k % 7), "abc"[k % 3] if k % 50 else None) for k in range(3000)] + [(9999, None, "a")]
     documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
