@@ -30,6 +30,7 @@ from nimbus.plans.warehouse import (
 from nimbus.session import checkpoint_dir
 
 LOAD, DATE = "load_run_id", "date_key_id"
+REQUEST = [LOAD, "request_id"]
 HOUR_KEYS, DAY_KEYS = ["city_id", DATE, "time_id"], ["city_id", DATE]
 
 #: Which runs' rows each step has taken up, so that a stopped run is finished by the next one.
@@ -121,15 +122,33 @@ def _pending(wh: Warehouse, table: str, step: str) -> tuple[DataFrame, DataFrame
     return wh.table(table).join(F.broadcast(runs), WRITTEN_BY, "left_semi"), runs
 
 
+def _unstored(wh: Warehouse, table: str, rows: DataFrame) -> DataFrame:
+    """The rows whose request is not stored yet."""
+    if not wh.exists(table):
+        return rows
+    return rows.join(wh.table(table).select(*REQUEST), REQUEST, "left_anti")
+
+
+def _new_responses(wh: Warehouse, landed: DataFrame) -> DataFrame:
+    """Each landed response that bronze does not hold, once, with all its columns decoded.
+
+    Loads without a new request are told by their keys alone, so that their bodies are not moved.
+    Bodies are decoded last, as the decoded rows are much wider.
+    """
+    if wh.exists(BRONZE_TABLE):
+        loads = _unstored(wh, BRONZE_TABLE, landed.select(*REQUEST)).select(F.col(LOAD).alias("_load")).distinct()
+        landed = landed.join(F.broadcast(loads.checkpoint()), F.col(LOAD).eqNullSafe(F.col("_load")), "left_semi")
+    fresh = _unstored(wh, BRONZE_TABLE, landed).select(*landed.columns).distinct()
+    return responses.decoded_rows(fresh.hint("rebalance", LOAD))
+
+
 def _append_new(wh: Warehouse, load_type: str, table: str, rows: DataFrame, author: str) -> int:
-    """Audited load of the rows whose request is not stored yet, into partitions by raw load."""
-    if wh.exists(table):
-        rows = rows.join(wh.table(table).select(LOAD, "request_id"), [LOAD, "request_id"], "left_anti")
+    """Audited load of new rows into partitions by raw load."""
     stored = audited_load(
         wh,
         load_type,
         table,
-        lambda watch: rows.hint("rebalance", LOAD),
+        lambda watch: rows,
         facts.Stamp.new(author),
         epoch_ts(F.col("dt")),
         stamp_lineage=False,
@@ -149,9 +168,10 @@ def load_new_responses(
     it has not recorded yet.
     """
     checkpoint_dir(wh.spark)
-    written = {BRONZE_TABLE: _append_new(wh, "RAW", BRONZE_TABLE, responses.bronze_rows(landed), author)}
+    written = {BRONZE_TABLE: _append_new(wh, "RAW", BRONZE_TABLE, _new_responses(wh, landed), author)}
     bronze, bronze_runs = _pending(wh, BRONZE_TABLE, "silver")
-    written[SILVER_TABLE] = _append_new(wh, "PROCESSED", SILVER_TABLE, silver_from_bronze(bronze), author)
+    silver = _unstored(wh, SILVER_TABLE, silver_from_bronze(bronze)).hint("rebalance", LOAD)
+    written[SILVER_TABLE] = _append_new(wh, "PROCESSED", SILVER_TABLE, silver, author)
     wh.append(PROGRESS_TABLE, bronze_runs.withColumn("step", F.lit("silver")))
 
     added, silver_runs = _pending(wh, SILVER_TABLE, "star schema")

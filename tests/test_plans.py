@@ -1,8 +1,17 @@
-"""Physical plans stay on the JVM where they should and never window over a whole city."""
+"""Physical plans stay on the JVM where they should and never window over a whole city.
+Jobs that need their input several times compute it once."""
 
 import re
+import uuid
+
+from pyspark.sql import functions as F
 
 from nimbus import jobs
+from nimbus.operators import facts, models, responses
+from nimbus.plans import changes, loads
+from nimbus.plans.warehouse import Warehouse
+from nimbus.session import work_dir
+from nimbus.sources.tables import read_responses
 
 
 def physical(df):
@@ -38,3 +47,10 @@ def test_series_windows_are_keyed_by_chunk(spark, sf0001):
 def test_calendar_filter_needs_no_join(spark, sf0001):
     plan = physical(jobs.fact_daily_rows(spark, sf0001))
     assert "BroadcastHashJoin" not in plan and "SortMergeJoin" not in plan
+
+
+def test_new_responses_are_moved_before_they_are_decoded(spark, sf0001):
+    wh = Warehouse(spark, work_dir(spark, "test-plans"), prefix=f"p{uuid.uuid4().hex[:8]}_")
+    rows = changes._new_responses(wh, read_responses(spark, sf0001))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.index("from_json") < plan.index("RebalancePartitions")
