@@ -49,6 +49,24 @@ def test_calendar_filter_needs_no_join(spark, sf0001):
     assert "BroadcastHashJoin" not in plan and "SortMergeJoin" not in plan
 
 
+def counted(spark, rows, column):
+    """The rows with a count of how often a value of the column is computed."""
+    count = spark.sparkContext.accumulator(0)
+
+    def passed(value):
+        count.add(1)
+        return value
+
+    return rows.withColumn(column, F.udf(passed, rows.schema[column].dataType)(column)), count
+
+
+def test_clusters_read_each_observation_once(spark, sf0001):
+    silver = responses.silver_rows(read_responses(spark, sf0001)).checkpoint()
+    rows, count = counted(spark, silver, "dt")
+    assert models.climate_clusters(rows).count() > 0
+    assert count.value == silver.count()
+
+
 def test_new_responses_are_moved_before_they_are_decoded(spark, sf0001):
     wh = Warehouse(spark, work_dir(spark, "test-plans"), prefix=f"p{uuid.uuid4().hex[:8]}_")
     rows = changes._new_responses(wh, read_responses(spark, sf0001))
