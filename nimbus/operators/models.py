@@ -110,6 +110,8 @@ def learned_temperature_forecast(hourly: DataFrame, hours: int = 5) -> DataFrame
         (day * 24 + F.col("time_id") - 1).alias("hour_index"),
         F.col("temp").cast("double"),
     )
+    checkpoint_dir(hourly.sparkSession)
+    rows = rows.checkpoint()  # read for both kinds of pairs, by each pass of the fit and for the latest hour
     # At most 24 rows per city and calendar day, whatever the volume of raw data.
     following = Window.partitionBy("city_id").orderBy("hour_index")
     pairs = rows.select(

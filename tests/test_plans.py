@@ -67,6 +67,13 @@ def test_clusters_read_each_observation_once(spark, sf0001):
     assert count.value == silver.count()
 
 
+def test_learned_forecast_reads_each_hour_once(spark, sf0001):
+    hourly = jobs.fact_hourly_rows(spark, sf0001).checkpoint()
+    rows, count = counted(spark, hourly, "time_id")
+    assert models.learned_temperature_forecast(rows).count() > 0
+    assert count.value == hourly.where("temp IS NOT NULL").count()
+
+
 def test_new_responses_are_moved_before_they_are_decoded(spark, sf0001):
     wh = Warehouse(spark, work_dir(spark, "test-plans"), prefix=f"p{uuid.uuid4().hex[:8]}_")
     rows = changes._new_responses(wh, read_responses(spark, sf0001))
