@@ -74,6 +74,14 @@ def test_learned_forecast_reads_each_hour_once(spark, sf0001):
     assert count.value == hourly.where("temp IS NOT NULL").count()
 
 
+def test_star_schema_reads_each_silver_row_once(spark, sf0001):
+    silver = responses.silver_rows(read_responses(spark, sf0001)).checkpoint()
+    rows, count = counted(spark, silver, "dt")
+    wh = Warehouse(spark, work_dir(spark, "test-plans"), prefix=f"p{uuid.uuid4().hex[:8]}_")
+    loads.rebuild_star_schema(wh, rows, facts.Stamp.new("t"), facts.Stamp.new("t"))
+    assert count.value == silver.count()
+
+
 def test_new_responses_are_moved_before_they_are_decoded(spark, sf0001):
     wh = Warehouse(spark, work_dir(spark, "test-plans"), prefix=f"p{uuid.uuid4().hex[:8]}_")
     rows = changes._new_responses(wh, read_responses(spark, sf0001))
