@@ -23,22 +23,15 @@ def climate_profiles(obs: DataFrame) -> DataFrame:
     Months without observations take the city's overall mean, so every city has the
     same 36 features. One row per city.
     """
-    means = (
-        obs.where(F.col("city_id").isNotNull())
-        .select("city_id", F.month(epoch_ts(F.col("dt"))).alias("month"), *PROFILE_MEASURES)
-        .groupingSets([["city_id", "month"], ["city_id"]], "city_id", "month")
-        .agg(F.grouping("month").alias("overall"), *[F.avg(m).alias(m) for m in PROFILE_MEASURES])
-    )
-    # One row per city and month, and one per city: both come from a single pass over the observations.
-    of = lambda rows, m: F.max(F.when(rows, F.col(m)))
-    joined = means.groupBy("city_id").agg(
-        *[
-            of((F.col("overall") == 0) & (F.col("month") == mo), m).alias(f"{mo}_{m}")
-            for mo in range(1, 13)
-            for m in PROFILE_MEASURES
-        ],
-        *[of(F.col("overall") == 1, m).alias(f"all_{m}") for m in PROFILE_MEASURES],
+    month = F.month(epoch_ts(F.col("dt")))
+    monthly = (
+        obs.withColumn("month", month)
+        .groupBy("city_id")
+        .pivot("month", list(range(1, 13)))
+        .agg(*[F.avg(m).alias(m) for m in PROFILE_MEASURES])
     )
+    overall = obs.groupBy("city_id").agg(*[F.avg(m).alias(f"all_{m}") for m in PROFILE_MEASURES])
+    joined = monthly.join(overall, "city_id")
     features = {
         f"{m}_{mo}": F.coalesce(F.col(f"{mo}_{m}"), F.col(f"all_{m}"))
         for m in PROFILE_MEASURES
@@ -62,7 +55,9 @@ def climate_clusters(obs: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     distributed in MLlib; the model is k centres of 36 features.
     """
     checkpoint_dir(obs.sparkSession)
-    profiles = climate_profiles(obs).checkpoint()  # training reads them many times
+    # Two kinds of means read the observations, and training reads the profiles many times.
+    stored = obs.select("city_id", "dt", *PROFILE_MEASURES).checkpoint()
+    profiles = climate_profiles(stored).checkpoint()
     feature_cols = [f"{m}_{mo}" for m in PROFILE_MEASURES for mo in range(1, 13)]
     vectors = VectorAssembler(inputCols=feature_cols, outputCol="raw").transform(profiles)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(vectors)
