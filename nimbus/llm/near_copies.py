@@ -4,8 +4,9 @@ The search tree has its upper levels in Spark and its lower ones in the tasks:
 
 1. Documents with equal sets become one member.
 2. Each set is cut into pieces by ranges of shingle hashes, more pieces than a partner may
-   have differences. Partners therefore share a whole piece; members joined by shared pieces
-   form a family, and no link leaves its family.
+   have differences. Partners therefore share a number of whole pieces that is known beforehand,
+   and members that share fewer, such as those with a common passage, are not tied. Members tied
+   to each other form a family, and no link leaves its family.
 3. A family's members go into a signature tree: a node holds the union of its members' token
    bitmaps and their range of sizes. Pairs of nodes are walked down together and dropped once
    they share no piece or their largest possible overlap is too small; the pairs left are
@@ -40,6 +41,12 @@ PART_SHINGLES = 5_000_000
 #: Width of a size band, in steps from a size to that of its largest possible partner.
 BAND_WIDTH = 3
 
+#: A piece of more members is widespread: its members are not paired.
+PAIRED = 16
+
+#: Pieces are looked up in so many turns, each with its part of the shuffle files.
+TURNS = 4
+
 LEAF, FANOUT = 32, 8
 MATRIX = 12_000  # nodes of a level whose pairs are looked up in a matrix
 
@@ -140,9 +147,12 @@ class Pieces:
     Of two partners with s and t shingles, at most (1 - p) / (1 + p) * (s + t) are not shared.
     Sizes fall into classes; a set is cut for its own class and, if a partner may be there, for
     the next. Each class has one more piece than differences, and spare ones since empty pieces
-    do not count; sets with more empty pieces than spare ones share a key of their own.
+    do not count. Partners share all filled pieces of a set but one for each difference; sets for
+    which that may be none share a key of their own. The last CLASS_BITS of a key are its class.
     """
 
+    CLASS_BITS = 8
+
     def __init__(self, percent: int):
         self.percent = percent
         self.ratio = max(1.25, 110 / percent)
@@ -151,11 +161,12 @@ class Pieces:
             self.bounds.append(max(self.bounds[-1] + 1, int(self.bounds[-1] * self.ratio)))
         self.edges: dict[int, np.ndarray] = {}
 
-    def _cut(self, hashes: np.ndarray, sums: np.ndarray, size_class: int) -> np.ndarray:
+    def _cut(self, hashes: np.ndarray, sums: np.ndarray, size_class: int) -> tuple[np.ndarray, int]:
+        """The keys for a class, and how many of them each partner there shares at least."""
         largest = self.bounds[size_class + 1] - 1
         differences = (100 - self.percent) * 2 * largest // (100 + self.percent)
         if differences == 0:
-            return np.empty(0, np.uint64)  # partners have equal sets
+            return np.empty(0, np.uint64), 0  # partners have equal sets
         spare = 2 + differences * (100 - self.percent) // 100
         count = differences + 1 + spare
         if count not in self.edges:
@@ -164,19 +175,31 @@ class Pieces:
         filled = np.flatnonzero(np.diff(cuts))
         salt = _mix(np.array([size_class + 1], np.uint64) * U(ODD))
         keys = _mix((sums[cuts[filled + 1]] - sums[cuts[filled]]) ^ salt)
-        return np.append(keys, salt) if count - len(filled) > spare else keys
+        partner = min(largest, len(hashes) * 100 // self.percent)
+        shared = len(filled) - (100 - self.percent) * (len(hashes) + partner) // (100 + self.percent)
+        if shared < 1:
+            keys = np.append(keys, salt)
+        return keys >> U(self.CLASS_BITS) << U(self.CLASS_BITS) | U(size_class), shared
 
     def keys(self, hashes: np.ndarray) -> np.ndarray:
+        return self.keys_and_shared(hashes)[0]
+
+    def keys_and_shared(self, hashes: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int]]]:
+        """All keys, and by class how many of them each partner shares at least."""
         size = len(hashes)
         if not size:
-            return np.empty(0, np.uint64)
+            return np.empty(0, np.uint64), []
         sums = np.zeros(size + 1, np.uint64)
         np.cumsum(_mix(hashes), out=sums[1:])
         size_class = int(np.searchsorted(self.bounds, size, side="right")) - 1
-        keys = [self._cut(hashes, sums, size_class)]
+        classes = [size_class]
         if size * 100 >= self.bounds[size_class + 1] * self.percent:
-            keys.append(self._cut(hashes, sums, size_class + 1))
-        return np.concatenate(keys)
+            classes.append(size_class + 1)
+        keys, shared = zip(*(self._cut(hashes, sums, c) for c in classes), strict=True)
+        return np.concatenate(keys), list(zip(classes, shared, strict=True))
+
+
+SIGNATURE = "id long, n_shingles long, sum1 long, sum2 long, pieces array<long>, shared map<long, long>"
 
 
 def _signatures(likeness: Likeness):
@@ -185,7 +208,7 @@ def _signatures(likeness: Likeness):
         for batch in batches:
             for at, data, starts in _texts(batch, 1):
                 sets = shingle_sets(data, starts, likeness.words)
-                keys = [pieces.keys(s) for s in sets]
+                keys, shared = zip(*map(pieces.keys_and_shared, sets), strict=True)
                 signed = lambda values: pa.array(np.asarray(values, np.uint64).view(np.int64))
                 ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
@@ -195,8 +218,9 @@ def _signatures(likeness: Likeness):
                         signed([s.sum() for s in sets]),
                         signed([_mix(s).sum() for s in sets]),
                         pa.ListArray.from_arrays(ends, signed(np.concatenate(keys))),
+                        pa.array(shared, pa.map_(pa.int64(), pa.int64())),
                     ],
-                    ["id", "n_shingles", "sum1", "sum2", "pieces"],
+                    ["id", "n_shingles", "sum1", "sum2", "pieces", "shared"],
                 )
 
     return sign
@@ -376,6 +400,60 @@ def contract(edges: DataFrame) -> DataFrame:
     return tied.select("id", F.col("least").alias("first")).distinct().unionByName(others.distinct())
 
 
+def _ties(signed: DataFrame, members: DataFrame) -> DataFrame:
+    """Pairs (id, first) of members, first being the smaller, that tie all partners together.
+
+    Members are paired by their common pieces, unless these are widespread, and tied if they have
+    as many as partners must. A member that may share nothing but widespread pieces with a
+    partner is tied to the first such member of each.
+    """
+    spark = signed.sparkSession
+    folder = work_dir(spark, "shared-pieces")
+    for turn in range(TURNS):
+        in_turn = F.filter("pieces", lambda p: F.pmod(F.shiftright(p, Pieces.CLASS_BITS), F.lit(TURNS)) == turn)
+        (
+            signed.select("id", in_turn.alias("pieces"))
+            .where(F.size("pieces") > 0)
+            .join(members.select("member"), F.col("id") == F.col("member"), "left_semi")
+            .select("id", F.explode("pieces").alias("piece"))
+            .withColumn("holders", F.count(F.lit(1)).over(Window.partitionBy("piece")))
+            .where("holders > 1")
+            .write.mode("append")
+            .parquet(folder)
+        )
+    size_class = F.col("piece").bitwiseAND((1 << Pieces.CLASS_BITS) - 1).alias("class")
+    held = spark.read.parquet(folder).select("id", "piece", "holders", size_class)
+    widespread, paired = held.where(F.col("holders") > PAIRED), held.where(F.col("holders") <= PAIRED)
+    counted = work_dir(spark, "least-shared")
+    (
+        signed.select("id", F.explode("shared").alias("class", "shared"))
+        .join(widespread.groupBy("id", "class").agg(F.count(F.lit(1)).alias("wide")), ["id", "class"], "left")
+        .select("id", "class", (F.col("shared") - F.coalesce("wide", F.lit(0))).alias("least"))
+        .write.parquet(counted)
+    )
+    least = spark.read.parquet(counted)
+    least_of_first = spark.read.parquet(counted).toDF("first", "class", "of_first")
+    before = Window.partitionBy("piece").orderBy("id").rowsBetween(-PAIRED, -1)
+    pairs = (
+        paired.withColumn("others", F.collect_list("id").over(before))
+        .withColumn("first", F.explode("others"))
+        .where("id > first")
+        .groupBy("id", "first", "class")
+        .agg(F.count(F.lit(1)).alias("common"))
+        .join(least, ["id", "class"])
+        .join(least_of_first, ["first", "class"])
+        .where("common >= least AND common >= of_first")
+        .select("id", "first")
+    )
+    stars = (
+        widespread.join(least.where("least < 1"), ["id", "class"], "left_semi")
+        .withColumn("first", F.min("id").over(Window.partitionBy("piece")))
+        .where("id > first")
+        .select("id", "first")
+    )
+    return pairs.unionByName(stars)
+
+
 @contextmanager
 def shuffles_removed(spark: SparkSession) -> Iterator[None]:
     """Let Spark remove the shuffle files of each step once its result is written."""
@@ -413,24 +491,12 @@ def _grouped(documents: DataFrame, likeness: Likeness, id_column: str, text_colu
         F.col(id_column).cast("long").alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text")
     )
     folder = work_dir(spark, "shingles")
-    texts.mapInArrow(
-        _signatures(likeness), "id long, n_shingles long, sum1 long, sum2 long, pieces array<long>"
-    ).write.parquet(folder)
+    texts.mapInArrow(_signatures(likeness), SIGNATURE).write.parquet(folder)
     signed = spark.read.parquet(folder)
 
     content = ["n_shingles", "sum1", "sum2"]
     members = signed.where("n_shingles > 0").groupBy(*content).agg(F.min("id").alias("member"))
-    keys = (
-        signed.where(F.size("pieces") > 0)
-        .join(members.select("member"), F.col("id") == F.col("member"), "left_semi")
-        .select("id", F.explode("pieces").alias("piece"))
-    )
-    edges = (
-        keys.withColumn("first", F.min("id").over(Window.partitionBy("piece")))
-        .where("id > first")
-        .select("id", "first")
-    )
-    families = connected_components(spark, contract(edges), "id", "first").select(
+    families = connected_components(spark, contract(_ties(signed, members)), "id", "first").select(
         F.col("v").alias("id"), F.col("label").alias("family")
     )
     # Partners are of similar size, so a family falls into bands of sizes. A member close below the
@@ -471,7 +537,7 @@ def _grouped(documents: DataFrame, likeness: Likeness, id_column: str, text_colu
     )
     same = [F.col(c) == F.col(f"of_{c}") for c in content]
     return (
-        signed.drop("pieces")
+        signed.drop("pieces", "shared")
         .join(groups, same, "left")
         .select(F.col("id").alias(id_column), "n_shingles", F.coalesce("component", "id").alias("component_id"))
     )

@@ -53,6 +53,17 @@ def test_short_texts_may_be_near_copies(spark):
     assert {r.doc_id: r.component_id for r in groups.collect()} == {4: 4, 7: 4, 9: 9}
 
 
+def test_a_common_passage_does_not_tie_texts(spark):
+    passage = " ".join(f"common{k}" for k in range(60))
+    texts = [f"{passage} " + " ".join(f"own{n}x{k}" for k in range(240)) for n in range(40)]
+    rows = [*enumerate(texts), (40, texts[7] + " end")]
+    signed = spark.createDataFrame(rows, "id long, text string").mapInArrow(
+        near_copies._signatures(near_copies.Likeness(5, 80)), near_copies.SIGNATURE
+    )
+    ties = near_copies._ties(signed, signed.selectExpr("id AS member"))
+    assert {tuple(r) for r in ties.collect()} == {(40, 7)}
+
+
 def test_large_families_are_cut_into_parts(spark, monkeypatch):
     """Copies of several sizes that share a passage, so that all fall into one family."""
     rng = random.Random(5)
