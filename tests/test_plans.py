@@ -87,3 +87,8 @@ def test_new_responses_are_moved_before_they_are_decoded(spark, sf0001):
     rows = changes._new_responses(wh, read_responses(spark, sf0001))
     plan = rows._jdf.queryExecution().optimizedPlan().toString()
     assert 0 < plan.index("from_json") < plan.index("RebalancePartitions")
+
+
+def test_quarantine_decodes_each_body_once(spark, sf0001):
+    rows = responses.quarantine_rows(read_responses(spark, sf0001), "created_on")
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
