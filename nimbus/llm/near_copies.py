@@ -32,7 +32,8 @@ from nimbus.llm.text import BLANKS, read_table
 from nimbus.operators.quality import connected_components
 from nimbus.session import work_dir
 
-SLICE_BYTES = 2_000_000
+#: Texts are hashed in slices of so many bytes; each takes about 70 bytes of memory meanwhile.
+SLICE_BYTES = 250_000
 
 #: Shingles of one size band of a family that a task holds at most, twice; a larger band is cut
 #: into parts and each pair of parts is a task of its own.

@@ -3,6 +3,7 @@ made-up documents."""
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -168,6 +169,18 @@ def test_mix_takes_repeated_rows_one_by_one(spark):
     assert abs(mixed.count() - 60) <= 1  # one and a half times as many words
 
 
+def test_signing_long_texts_takes_little_memory():
+    texts = pa.array([" ".join(f"word{k * j % 9973}" for j in range(4000)) for k in range(1, 200)])
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), texts], ["id", "text"])
+    near_copies.POWERS.clear()
+    tracemalloc.start()
+    signed = sum(len(part) for part in near_copies._signatures(near_copies.Likeness(5, 80))(iter([batch])))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert signed == len(texts)
+    assert most < 50_000_000
+
+
 def test_range_coder_round_trip():
     draw = np.random.default_rng(3)
     ids = np.stack([np.zeros(500, int), draw.integers(0, 400, 500), np.arange(500) % 7, draw.geometric(0.2, 500) - 1])
