@@ -3,6 +3,7 @@ made-up documents."""
 
 import os
 import random
+import time
 import tracemalloc
 
 import numpy as np
@@ -190,6 +191,22 @@ def test_range_coder_round_trip():
     assert len(payloads[0]) < 100 and len(payloads[2]) < 200
 
 
+def test_coding_ids_costs_little_more_than_sorting_them():
+    ids = np.minimum(np.random.default_rng(4).zipf(1.3, (256, 4096)), 600) - 1
+    alphabet = np.full(256, 600)
+
+    def seconds(job):
+        took = []
+        for _ in range(3):
+            began = time.process_time()
+            job()
+            took.append(time.process_time() - began)
+        return min(took)
+
+    coded = seconds(lambda: id_coder.decode_blocks(id_coder.encode_blocks(ids, alphabet), alphabet, 4096))
+    assert coded < 10 * seconds(lambda: np.argsort(ids.reshape(-1)))
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a folder of tokenizer files")
 def test_word_encoder_equals_the_tokenizer():
     from tokenizers import Tokenizer
