@@ -1,6 +1,7 @@
 """Near copies, benchmark leaks, source mix, token files and web-archive records on small
 made-up documents."""
 
+import itertools
 import os
 import random
 import time
@@ -191,6 +192,13 @@ def test_range_coder_round_trip():
     assert len(payloads[0]) < 100 and len(payloads[2]) < 200
 
 
+def test_full_blocks_of_ids_are_coded_exactly():
+    most, draw = id_coder.MOST_IDS, np.random.default_rng(5)
+    ids = np.stack([np.zeros(most, int), np.arange(most), draw.zipf(1.2, most) % 5000, np.arange(most) == most - 1])
+    alphabet = ids.max(1) + 1
+    assert (id_coder.decode_blocks(id_coder.encode_blocks(ids, alphabet), alphabet, most) == ids).all()
+
+
 def test_coding_ids_costs_little_more_than_sorting_them():
     ids = np.minimum(np.random.default_rng(4).zipf(1.3, (256, 4096)), 600) - 1
     alphabet = np.full(256, 600)
@@ -220,6 +228,41 @@ def test_word_encoder_equals_the_tokenizer():
         assert [ids.tolist() for ids in by_word.encode(pa.array(texts))] == expected
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a folder of tokenizer files")
+def test_usual_words_equal_the_tokenizer():
+    from tokenizers import Tokenizer
+
+    path, draw = token_files.tokenizer_file(), random.Random(6)
+    plain, by_word = Tokenizer.from_file(path), token_files.WordEncoder(path)
+    parts = [*map(chr, range(0x21, 0x7F)), *"    \n\n\n\t", *"'s 't 're 've 'll 'd 'LL the and ing 2024 \n\n".split(" ")]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(60))) for _ in range(4000)]
+    expected = [plain.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [ids.tolist() for ids in by_word.encode(pa.array(texts))] == expected
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a folder of tokenizer files")
+def test_words_that_differ_in_their_marks_are_encoded_once():
+    encoder, given = token_files.WordEncoder(token_files.tokenizer_file()), []
+
+    class Noted:
+        def __init__(self, inner):
+            self.inner = inner
+
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return self.inner.encode_batch_fast(texts, **options)
+
+        def tokenize(self, piece):
+            given.append(piece)
+            return self.inner.tokenize(piece)
+
+    encoder.tokenizer, encoder.model = Noted(encoder.tokenizer), Noted(encoder.tokenizer.model)
+    stems = ["".join(letters) for letters in itertools.product("abcde", repeat=4)]
+    text = " ".join(stem + mark for mark in ["", ".", ",", ";", ":", "!", "?", ")", "\nThen"] for stem in stems)
+    assert len(list(encoder.encode(pa.array([text])))[0]) > 9 * len(stems)
+    assert sum(map(len, given)) < 2 * len(" ".join(stems))
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a folder of tokenizer files")
 def test_token_files_hold_the_tokenizer_ids(spark):
     from tokenizers import Tokenizer
